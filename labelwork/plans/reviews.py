@@ -124,20 +124,28 @@ def tokenize_reviews(spark: SparkSession, root: str, tokenizer_path: str | None
 # ---- the preparation job ---------------------------------------------------------------------
 
 
-def prepare_reviews(raw: DataFrame, seed: int = 42, max_len: int = 128, train=0.9, test=0.05,
-                    tokenizer_path: str | None = None) -> DataFrame:
-    """Lazy plan: review_id, sentiment, label_id, split, review_body, input_ids.
+def split_reviews(raw: DataFrame, seed: int = 42, train=0.9, test=0.05) -> DataFrame:
+    """Lazy plan: review_id, sentiment, label_id, split, review_body of the kept reviews.
 
     review_id ranks every clean review (before the rating filter and before
-    sampling), so ids do not depend on the seed. Only balanced rows are
-    tokenized.
+    sampling), so ids do not depend on the seed.
     """
     clean = clean_reviews(raw)
     ided = dense_ids(clean, REVIEW_KEY, "review_id")
     labelled = with_sentiment(ided).where(F.col("sentiment").isNotNull())
-    split = balanced_split(labelled.select("review_id", "sentiment", "label_id", F.col("review_text").alias("review_body")),
-                           "sentiment", ["review_id"], seed=seed, train=train, test=test,
-                           n_classes_bound=N_SENTIMENTS)
+    return balanced_split(labelled.select("review_id", "sentiment", "label_id",
+                                          F.col("review_text").alias("review_body")),
+                          "sentiment", ["review_id"], seed=seed, train=train, test=test,
+                          n_classes_bound=N_SENTIMENTS)
+
+
+def prepare_reviews(raw: DataFrame, seed: int = 42, max_len: int = 128, train=0.9, test=0.05,
+                    tokenizer_path: str | None = None) -> DataFrame:
+    """Lazy plan: review_id, sentiment, label_id, split, review_body, input_ids.
+
+    Only balanced rows reach the tokenizer.
+    """
+    split = split_reviews(raw, seed, train, test)
     tokens = tokenize_corpus(split, "review_body", "_raw_ids", tokenizer_path)
     framed = frame_sequences(tokens, "_raw_ids", max_len=max_len, start_id=BPE_START_ID,
                              end_id=BPE_END_ID, pad_id=BPE_PAD_ID)
