@@ -103,3 +103,109 @@ def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
     write_evaluation_report(metrics, f"{out}/reports", GROUP, ("accuracy",))
     write_predictions(preds, f"{out}/labels")
     return metrics
+
+
+# ---- reference SQL (DuckDB, tables as views) -----------------------------------------------------
+
+PREDICTION_ACCURACY_SQL = """
+SELECT run_id, split, count(*) AS n_rows, count_if(pred_label = true_label) AS n_correct,
+       count_if(pred_label = true_label) / count(*) AS accuracy
+FROM predictions GROUP BY run_id, split
+"""
+
+PREDICTION_CONFUSION_SQL = """
+SELECT run_id, split, true_label, pred_label, count(*) AS n FROM predictions GROUP BY ALL
+"""
+
+_USABLE = """(logits IS NOT NULL AND len(logits) > 0 AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x)))
+              AND true_label >= 0 AND true_label < len(logits))"""
+
+_CE = f"""CASE WHEN {_USABLE} THEN list_max(logits)
+              + ln(list_sum(list_transform(logits, lambda x: exp(x - list_max(logits))))) - logits[true_label + 1] END"""
+
+PREDICTION_CROSS_ENTROPY_SQL = f"""
+SELECT run_id, split, count(ce) AS n_used, count(*) - count(ce) AS n_skipped, avg(ce) AS loss
+FROM (SELECT run_id, split, {_CE} AS ce FROM predictions) p GROUP BY run_id, split
+"""
+
+BATCH_METRIC_ROLLUP_SQL = f"""
+SELECT run_id, split, count(*) AS n_rows, avg(ce) AS loss, count_if(pred_label = true_label) / count(*) AS accuracy
+FROM (SELECT *, {_CE} AS ce FROM predictions) p GROUP BY run_id, split
+"""
+
+TWO_CLASS_METRICS_SQL = """
+WITH c AS (
+    SELECT p.run_id, split,
+           count_if(true_label <> 1 AND pred_label <> 1) AS tn, count_if(true_label <> 1 AND pred_label = 1) AS fp,
+           count_if(true_label = 1 AND pred_label <> 1) AS fn, count_if(true_label = 1 AND pred_label = 1) AS tp
+    FROM predictions p JOIN training_runs r ON r.run_id = p.run_id AND r.n_classes = 2 GROUP BY p.run_id, split),
+m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+                CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM c)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM m
+"""
+
+_PER_CLASS = """
+WITH roles AS (
+    SELECT run_id, split, true_label AS label, 1 AS support, CASE WHEN true_label = pred_label THEN 1 ELSE 0 END AS tp,
+           0 AS predicted FROM predictions
+    UNION ALL SELECT run_id, split, pred_label, 0, 0, 1 FROM predictions),
+c AS (SELECT run_id, split, label, sum(support) AS support, sum(tp) AS tp, sum(predicted) AS predicted
+      FROM roles GROUP BY ALL),
+m AS (SELECT *, CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS precision,
+                CASE WHEN support = 0 THEN 0 ELSE tp / support END AS recall FROM c),
+pc AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+       FROM m)
+"""
+
+PREDICTION_WEIGHTED_METRICS_SQL = _PER_CLASS + """
+SELECT run_id, split, sum(precision * support) / sum(support) AS precision,
+       sum(recall * support) / sum(support) AS recall, sum(f1 * support) / sum(support) AS f1
+FROM pc GROUP BY run_id, split
+"""
+
+PREDICTION_CLASSIFICATION_REPORT_SQL = _PER_CLASS + """
+SELECT run_id, split, CAST(label AS VARCHAR) AS class_name, precision, recall, f1, support FROM pc
+UNION ALL
+SELECT run_id, split, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM pc GROUP BY run_id, split
+UNION ALL
+SELECT run_id, split, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM pc GROUP BY run_id, split
+"""
+
+PREDICTION_POOLED_METRICS_SQL = _PER_CLASS + """,
+pool AS (SELECT *, support - tp AS fn, sum(support - tp) OVER (PARTITION BY run_id, split) AS fn_total FROM pc),
+pm AS (SELECT run_id, split,
+              sum(support * CASE WHEN tp + fn_total - fn = 0 THEN 0 ELSE tp / (tp + fn_total - fn) END)
+                  / sum(support) AS precision,
+              sum(support * recall) / sum(support) AS recall
+       FROM pool GROUP BY run_id, split)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM pm
+"""
+
+PREDICTION_PER_CLASS_ACCURACY_SQL = """
+SELECT run_id, true_label,
+       count_if(split = 'train') AS train_n, count_if(split = 'train' AND pred_label <> true_label) AS train_errors,
+       CASE WHEN count_if(split = 'train') > 0 THEN
+            (count_if(split = 'train') - count_if(split = 'train' AND pred_label <> true_label))
+            / count_if(split = 'train') END AS train_recall,
+       count_if(split = 'valid') AS valid_n, count_if(split = 'valid' AND pred_label <> true_label) AS valid_errors,
+       CASE WHEN count_if(split = 'valid') > 0 THEN
+            (count_if(split = 'valid') - count_if(split = 'valid' AND pred_label <> true_label))
+            / count_if(split = 'valid') END AS valid_recall
+FROM predictions WHERE split IN ('train', 'valid') GROUP BY run_id, true_label
+"""
+
+SOFTMAX_TOP_CLASS_SQL = """
+WITH p AS (
+    SELECT run_id, example_id, logits,
+           (len(logits) > 0 AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x)))) AS ok
+    FROM predictions WHERE logits IS NOT NULL),
+s AS (SELECT run_id, example_id,
+             CASE WHEN ok THEN list_transform(logits, lambda x: exp(x - list_max(logits))
+                  / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) END AS probs,
+             CASE WHEN ok THEN CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END AS top_index
+      FROM p)
+SELECT run_id, example_id, probs, top_index, probs[top_index + 1] AS top_prob,
+       coalesce(probs[top_index + 1] >= 0.8, false) AS passed
+FROM s
+"""

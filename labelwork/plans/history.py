@@ -67,3 +67,104 @@ def run_status_overview(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("study", "status")
             .agg(F.count(F.lit(1)).alias("n_runs"), F.avg(hours).alias("mean_hours"),
                  F.count("_logged").alias("n_with_history")))
+
+
+# ---- reference SQL (DuckDB, tables as views) -----------------------------------------------------
+
+_MERGED = """
+    SELECT run_id, CASE WHEN split IN ('valid', 'validation') THEN 'validation' ELSE split END AS split, epoch,
+           max(loss) AS loss, max(accuracy) AS accuracy, max(f1) AS f1, max(precision) AS precision,
+           max(recall) AS recall
+    FROM epoch_metrics GROUP BY ALL
+"""
+
+NORMALIZE_EPOCH_HISTORY_SQL = _MERGED
+
+_FLAGS = f"""
+    SELECT *, accuracy >= 0.85 AND (max(accuracy) OVER (PARTITION BY run_id ORDER BY epoch
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+                                    OR accuracy > max(accuracy) OVER (PARTITION BY run_id ORDER BY epoch
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS flagged
+    FROM ({_MERGED}) m WHERE split = 'validation'
+"""
+
+CHECKPOINT_EPOCHS_SQL = f"SELECT run_id, epoch, accuracy FROM ({_FLAGS}) f WHERE flagged"
+
+BEST_CHECKPOINT_SQL = f"""
+WITH f AS ({_FLAGS}),
+pick AS (SELECT run_id, max(epoch) FILTER (WHERE flagged) AS last_flag, max(epoch) AS final FROM f GROUP BY run_id)
+SELECT f.run_id, f.epoch AS best_epoch, f.accuracy, f.loss, p.last_flag IS NULL AS fallback
+FROM f JOIN pick p ON p.run_id = f.run_id AND f.epoch = coalesce(p.last_flag, p.final)
+"""
+
+EARLY_STOP_ACCURACY_SQL = f"""
+WITH v AS (SELECT run_id, epoch, accuracy AS a,
+                  lag(accuracy, 1) OVER w AS a1, lag(accuracy, 2) OVER w AS a2, lag(accuracy, 3) OVER w AS a3,
+                  lag(epoch, 3) OVER w AS e3
+           FROM ({_MERGED}) m WHERE split = 'validation' WINDOW w AS (PARTITION BY run_id ORDER BY epoch))
+SELECT run_id, CAST(min(epoch) FILTER (WHERE epoch >= 10 AND e3 = epoch - 3 AND a <= a1 AND a1 <= a2 AND a2 <= a3)
+                    AS INTEGER) AS stop_epoch
+FROM v GROUP BY run_id
+"""
+
+EARLY_STOP_LOSS_SQL = f"""
+WITH v AS (SELECT run_id, epoch, loss,
+                  min(loss) OVER (PARTITION BY run_id ORDER BY epoch
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+           FROM ({_MERGED}) m WHERE split = 'validation'),
+s AS (SELECT *, CAST(coalesce(loss IS NOT NULL AND best_before IS NOT NULL AND loss >= best_before, false)
+                     AS INTEGER) AS strike FROM v),
+c AS (SELECT *, sum(strike) OVER (PARTITION BY run_id ORDER BY epoch
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt FROM s)
+SELECT run_id, CAST(min(epoch) FILTER (WHERE strike = 1 AND cnt >= 1) AS INTEGER) AS stop_epoch,
+       sum(strike) AS n_strikes
+FROM c GROUP BY run_id
+"""
+
+LEARNING_CURVES_SQL = f"""
+WITH m AS ({_MERGED}),
+long AS (UNPIVOT (SELECT * FROM m WHERE split IN ('train', 'validation'))
+         ON loss, accuracy, f1, precision, recall INTO NAME metric VALUE value),
+keys AS (SELECT DISTINCT run_id, epoch FROM m WHERE split IN ('train', 'validation')),
+metrics AS (SELECT * FROM (VALUES ('loss'), ('accuracy'), ('f1'), ('precision'), ('recall')) t(metric))
+SELECT k.run_id, k.epoch, x.metric,
+       (SELECT max(value) FROM long l WHERE l.run_id = k.run_id AND l.epoch = k.epoch AND l.metric = x.metric
+                                      AND l.split = 'train') AS train_value,
+       (SELECT max(value) FROM long l WHERE l.run_id = k.run_id AND l.epoch = k.epoch AND l.metric = x.metric
+                                      AND l.split = 'validation') AS validation_value
+FROM keys k, metrics x
+"""
+
+_SCORES = f"""
+    SELECT v.run_id, v.valid_accuracy, t.test_accuracy
+    FROM (SELECT run_id, max(accuracy) AS valid_accuracy FROM ({_MERGED}) m WHERE split = 'validation'
+          GROUP BY run_id) v
+    LEFT JOIN (SELECT run_id, arg_max(accuracy, epoch) AS test_accuracy FROM ({_MERGED}) m WHERE split = 'test'
+               GROUP BY run_id) t ON t.run_id = v.run_id
+"""
+
+BEST_TRIALS_SQL = f"""
+SELECT * FROM (
+    SELECT r.study, CAST(row_number() OVER (PARTITION BY r.study ORDER BY s.valid_accuracy DESC, s.run_id)
+                         AS INTEGER) AS rank,
+           s.run_id, r.arch, r.learning_rate, s.valid_accuracy AS score
+    FROM ({_SCORES}) s JOIN training_runs r ON r.run_id = s.run_id) x
+WHERE rank <= 1
+"""
+
+SELECT_MODEL_SQL = f"""
+WITH j AS (SELECT r.study, s.* FROM ({_SCORES}) s JOIN training_runs r ON r.run_id = s.run_id),
+c AS (SELECT *, max(valid_accuracy) OVER (PARTITION BY study) AS best FROM j),
+close AS (SELECT *, count(*) OVER (PARTITION BY study) AS n_close FROM c WHERE valid_accuracy >= best - 0.02),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY study ORDER BY test_accuracy IS NULL,
+                                        coalesce(test_accuracy, valid_accuracy) DESC, run_id) AS r FROM close)
+SELECT study, run_id, valid_accuracy, test_accuracy, n_close FROM ranked WHERE r = 1
+"""
+
+RUN_STATUS_OVERVIEW_SQL = """
+SELECT study, status, count(*) AS n_runs,
+       avg(epoch_us(ended_at) - epoch_us(started_at)) / 3600000000.0 AS mean_hours,
+       count(l.run_id) AS n_with_history
+FROM training_runs r LEFT JOIN (SELECT DISTINCT run_id FROM epoch_metrics) l ON l.run_id = r.run_id
+GROUP BY study, status
+"""

@@ -191,3 +191,53 @@ def augment_images(spark: SparkSession, root: str, preset: str = "advanced", epo
     tensors = images_to_tensors(decode_images(spark, folder), preset, epochs=epochs, seed=seed)
     tensors.write.mode("overwrite").parquet(f"{out}/tensors")
     return tensor_summary(spark.read.parquet(f"{out}/tensors"))
+
+
+# ---- reference SQL (DuckDB, tables as views) -----------------------------------------------------
+
+_PAIRS = """
+    SELECT DISTINCT CAST(label_key AS INTEGER) AS label, p AS path
+    FROM (SELECT label_key, unnest(paths) AS p FROM manifest_lists
+          WHERE label_key IN ('1', '2', '3', '4', '5')) x
+    WHERE p IS NOT NULL
+"""
+
+LABEL_MANIFEST_PAIRS_SQL = _PAIRS
+
+MANIFEST_OBJECT_KEYS_SQL = f"""
+SELECT label, path, 'bin-images/' || split_part(string_split(path, '/')[-1], '.', 1) || '.jpg' AS s3_path
+FROM ({_PAIRS}) p
+"""
+
+IMAGE_CLASS_INDEX_SQL = f"""
+SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_index, n AS n_images
+FROM (SELECT label, count(*) AS n FROM ({_PAIRS}) p GROUP BY label) c
+"""
+
+ATTACH_IMAGE_OBJECTS_SQL = f"""
+SELECT k.label, k.path, k.s3_path, o.bucket, o.size_bytes,
+       CASE WHEN o.object_key IS NULL THEN 'missing_object' ELSE 'ok' END AS status
+FROM ({MANIFEST_OBJECT_KEYS_SQL}) k LEFT JOIN image_objects o ON o.object_key = k.s3_path
+"""
+
+IMAGE_SPLIT_COUNTS_SQL = f"""
+WITH counts AS (SELECT label, count(*) AS n FROM ({_PAIRS}) p GROUP BY label),
+tot AS (SELECT *, sum(n) OVER () AS big_n FROM counts),
+h AS (SELECT *, (big_n + 9) // 10 AS hold_total FROM tot),
+h2 AS (SELECT *, (hold_total * n) // big_n AS base, (hold_total * n) % big_n AS rem FROM h),
+h3 AS (SELECT *, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, label)
+                              <= hold_total - sum(base) OVER () THEN 1 ELSE 0 END AS hold FROM h2),
+t AS (SELECT *, (hold_total + 1) // 2 AS test_total FROM h3),
+t2 AS (SELECT *, (test_total * hold) // hold_total AS tbase, (test_total * hold) % hold_total AS trem FROM t),
+t3 AS (SELECT *, tbase + CASE WHEN row_number() OVER (ORDER BY trem DESC, label)
+                               <= test_total - sum(tbase) OVER () THEN 1 ELSE 0 END AS test FROM t2)
+SELECT * FROM (
+    SELECT 'train' AS ds_type, label, n - hold AS n_rows FROM t3
+    UNION ALL SELECT 'valid', label, hold - test FROM t3
+    UNION ALL SELECT 'test', label, test FROM t3) WHERE n_rows > 0
+"""
+
+IMAGE_PAYLOADS_SQL = """
+SELECT bucket AS s3_bucket, object_key AS s3_key, to_base64(content) AS image_data, [] :: DOUBLE[] AS inferences
+FROM image_objects
+"""

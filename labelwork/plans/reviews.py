@@ -239,3 +239,81 @@ def prepared_split_roundtrip(spark: SparkSession, root: str, seed: int = 42) ->
 def parse_prepared_ids(df: DataFrame, col: str = "input_ids") -> DataFrame:
     """Turn the '[a, b, c]' text of a read-back split into array<int>."""
     return df.withColumn(col, parse_token_ids(col))
+
+
+# ---- reference SQL (DuckDB, tables as views) -----------------------------------------------------
+
+_CLEAN = """
+    SELECT DISTINCT source_file, row_index, product_id, department, review_text, rating
+    FROM review_rows
+    WHERE source_file IS NOT NULL AND row_index IS NOT NULL AND product_id IS NOT NULL
+      AND department IS NOT NULL AND review_text IS NOT NULL AND rating IS NOT NULL
+      AND review_text NOT IN ('', 'NA')
+"""
+
+CLEAN_REVIEWS_SQL = _CLEAN
+
+REVIEW_SENTIMENTS_SQL = """
+WITH one AS (SELECT DISTINCT source_file, row_index, rating FROM review_rows)
+SELECT source_file, row_index, rating,
+       CASE WHEN rating IN (1, 2) THEN -1 WHEN rating = 3 THEN 0 WHEN rating IN (4, 5) THEN 1 END AS sentiment,
+       CASE WHEN rating IN (1, 2) THEN 0 WHEN rating = 3 THEN 1 WHEN rating IN (4, 5) THEN 2 END AS label_id,
+       coalesce(rating NOT IN (1, 2, 3, 4, 5), true) AS rejected
+FROM one
+"""
+
+_LABELLED = f"""
+    SELECT *, CASE WHEN rating IN (1, 2) THEN -1 WHEN rating = 3 THEN 0 ELSE 1 END AS sentiment
+    FROM ({_CLEAN}) c WHERE rating IN (1, 2, 3, 4, 5)
+"""
+
+REVIEW_CLASS_DISTRIBUTION_SQL = f"""
+SELECT sentiment, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM ({_LABELLED}) l GROUP BY sentiment
+"""
+
+REVIEW_IDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY source_file, row_index) - 1 AS review_id, source_file, row_index
+FROM ({_CLEAN}) c
+"""
+
+
+def _balanced_split_sql(group: str) -> str:
+    """Per group of ``group`` (a column list or a constant), balanced 90/5/5 quotas per sentiment."""
+    return f"""
+WITH lab AS ({_LABELLED}),
+counts AS (SELECT {group} AS g, sentiment, count(*) AS n FROM lab GROUP BY ALL),
+bal AS (SELECT g, sentiment, min(n) OVER (PARTITION BY g) AS n FROM counts),
+tot AS (SELECT *, sum(n) OVER (PARTITION BY g) AS big_n FROM bal),
+h AS (SELECT *, (big_n + 9) // 10 AS hold_total FROM tot),
+h2 AS (SELECT *, (hold_total * n) // big_n AS base, (hold_total * n) % big_n AS rem FROM h),
+h3 AS (SELECT *, base + CASE WHEN row_number() OVER (PARTITION BY g ORDER BY rem DESC, sentiment)
+                              <= hold_total - sum(base) OVER (PARTITION BY g) THEN 1 ELSE 0 END AS hold FROM h2),
+t AS (SELECT *, (hold_total + 1) // 2 AS test_total FROM h3),
+t2 AS (SELECT *, CASE WHEN hold_total = 0 THEN 0 ELSE (test_total * hold) // hold_total END AS tbase,
+              CASE WHEN hold_total = 0 THEN 0 ELSE (test_total * hold) % hold_total END AS trem FROM t),
+t3 AS (SELECT *, tbase + CASE WHEN row_number() OVER (PARTITION BY g ORDER BY trem DESC, sentiment)
+                               <= test_total - sum(tbase) OVER (PARTITION BY g) THEN 1 ELSE 0 END AS test FROM t2),
+q AS (SELECT g, sentiment, n - hold AS train, hold - test AS validation, test FROM t3)
+SELECT * FROM (
+    SELECT g, 'train' AS split, sentiment, train AS n_rows FROM q
+    UNION ALL SELECT g, 'validation', sentiment, validation FROM q
+    UNION ALL SELECT g, 'test', sentiment, test FROM q) WHERE n_rows > 0
+"""
+
+
+BALANCED_SPLIT_COUNTS_SQL = f"SELECT split, sentiment, n_rows FROM ({_balanced_split_sql('0')}) s"
+
+PER_FILE_SPLIT_COUNTS_SQL = (f"SELECT g AS source_file, split, sentiment, n_rows "
+                             f"FROM ({_balanced_split_sql('source_file')}) s")
+
+PROFILE_REVIEW_ROWS_SQL = """
+SELECT * FROM (VALUES
+    (0, 'source_file', 'string', (SELECT count(*) FROM review_rows), (SELECT count(source_file) FROM review_rows)),
+    (1, 'row_index', 'bigint', (SELECT count(*) FROM review_rows), (SELECT count(row_index) FROM review_rows)),
+    (2, 'product_id', 'bigint', (SELECT count(*) FROM review_rows), (SELECT count(product_id) FROM review_rows)),
+    (3, 'department', 'string', (SELECT count(*) FROM review_rows), (SELECT count(department) FROM review_rows)),
+    (4, 'review_text', 'string', (SELECT count(*) FROM review_rows), (SELECT count(review_text) FROM review_rows)),
+    (5, 'rating', 'int', (SELECT count(*) FROM review_rows), (SELECT count(rating) FROM review_rows))
+) AS t(position, "column", type, n_rows, n_non_null)
+"""
