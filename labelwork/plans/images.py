@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelwork.operators.images import (
-    decode_image_headers, encode_image_payloads, images_to_tensors, tensor_summary,
+    decode_image_headers, encode_image_payloads, images_to_tensors, tensor_summary, write_tensors,
 )
 from labelwork.operators.manifest import BIN_COUNT_LABELS, manifest_pairs, with_object_keys, with_target_paths
 from labelwork.operators.ranking import sorted_ids
@@ -172,7 +172,7 @@ def preprocess_images(spark: SparkSession, root: str, preset: str = "center") ->
     """
     folder = _decodable_folder(spark, root, "preprocess-images")
     tensors = images_to_tensors(decode_images(spark, folder), preset, epochs=1)
-    tensors.write.mode("overwrite").parquet(f"{folder}-tensors")
+    write_tensors(tensors, f"{folder}-tensors")
     return tensor_summary(spark.read.parquet(f"{folder}-tensors"))
 
 
@@ -189,7 +189,7 @@ def augment_images(spark: SparkSession, root: str, preset: str = "advanced", epo
     folder = f"{out}/images"
     write_image_folder(rows, folder).write.mode("overwrite").parquet(f"{out}/written")
     tensors = images_to_tensors(decode_images(spark, folder), preset, epochs=epochs, seed=seed)
-    tensors.write.mode("overwrite").parquet(f"{out}/tensors")
+    write_tensors(tensors, f"{out}/tensors")
     return tensor_summary(spark.read.parquet(f"{out}/tensors"))
 
 
