@@ -241,3 +241,18 @@ IMAGE_PAYLOADS_SQL = """
 SELECT bucket AS s3_bucket, object_key AS s3_key, to_base64(content) AS image_data, [] :: DOUBLE[] AS inferences
 FROM image_objects
 """
+
+
+def manifest_split_leakage(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Images whose object key lands in more than one split of the prepared manifest.
+
+    Two metadata path variants, or one path under two labels, name the same
+    stored image; when their pairs fall in different splits the image leaks
+    from training into evaluation. One row per such object key with its
+    splits, labels and pair count.
+    """
+    prepared = prepare_manifest(manifest_pairs(read_table(spark, root, "manifest_lists")), seed)
+    per_key = prepared.groupBy("s3_path").agg(
+        F.sort_array(F.collect_set("ds_type")).alias("splits"), F.sort_array(F.collect_set("label")).alias("labels"),
+        F.count(F.lit(1)).alias("n_pairs"))
+    return per_key.where(F.size("splits") > 1)

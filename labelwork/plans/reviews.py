@@ -317,3 +317,16 @@ SELECT * FROM (VALUES
     (5, 'rating', 'int', (SELECT count(*) FROM review_rows), (SELECT count(rating) FROM review_rows))
 ) AS t(position, "column", type, n_rows, n_non_null)
 """
+
+
+def review_split_leakage(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Review texts that occur in more than one split of the balanced dataset.
+
+    Re-posted reviews with the same text under different ids can put the same
+    example in training and test. One row per such text (trimmed) with its
+    splits and number of reviews.
+    """
+    split = split_reviews(_raw(spark, root), seed)
+    per_text = split.groupBy(F.trim("review_body").alias("text")).agg(
+        F.sort_array(F.collect_set("split")).alias("splits"), F.count(F.lit(1)).alias("n_reviews"))
+    return per_text.where(F.size("splits") > 1)
