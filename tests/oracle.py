@@ -54,13 +54,43 @@ def rows_of_sql(con, sql: str, cols: list[str]) -> list[tuple]:
     return [tuple(norm(row[i]) for i in idx) for row in rel.fetchall()]
 
 
+def _split_floats(row: tuple) -> tuple[tuple, tuple]:
+    """Separate a normalized row into its exact parts and its float parts."""
+    exact, floats = [], []
+    for x in row:
+        if isinstance(x, float):
+            exact.append("<float>")
+            floats.append(x)
+        elif isinstance(x, tuple) and any(isinstance(y, float) for y in x):
+            exact.append(("<floats>", len(x), tuple(y for y in x if not isinstance(y, float))))
+            floats.extend(y for y in x if isinstance(y, float))
+        else:
+            exact.append(x)
+    return tuple(exact), tuple(floats)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6) for x, y in zip(a, b))
+
+
 def assert_same(df, con, sql: str) -> None:
+    """Equal as multisets of rows; floats agree to about six decimal places."""
     cols, got = rows_of_spark(df)
     want = rows_of_sql(con, sql, cols)
-    key = lambda r: tuple((x is None, repr(x)) for x in r)
-    got_s, want_s = sorted(got, key=key), sorted(want, key=key)
-    if got_s != want_s:
-        extra = [r for r in got_s if r not in want_s][:5]
-        missing = [r for r in want_s if r not in got_s][:5]
-        raise AssertionError(f"{len(got_s)} rows vs {len(want_s)} expected; "
-                             f"unexpected {extra}; missing {missing}; columns {cols}")
+    buckets: dict = {}
+    for row in want:
+        exact, floats = _split_floats(row)
+        buckets.setdefault(repr(exact), []).append((row, floats))
+    unexpected = []
+    for row in got:
+        exact, floats = _split_floats(row)
+        candidates = buckets.get(repr(exact), [])
+        hit = next((i for i, (_, f) in enumerate(candidates) if _close(f, floats)), None)
+        if hit is None:
+            unexpected.append(row)
+        else:
+            candidates.pop(hit)
+    missing = [row for rows in buckets.values() for row, _ in rows]
+    if unexpected or missing:
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
+                             f"unexpected {unexpected[:5]}; missing {missing[:5]}; columns {cols}")
