@@ -18,28 +18,49 @@ from pyspark.sql import functions as F
 from labelwork.operators.broadcasting import broadcast_if_bounded
 
 
-def hash_rank(df: DataFrame, group_cols: Sequence[str], hash_col: str,
-              tie_cols: Sequence[str], rank_col: str = "rank", bits: int = 12,
-              n_groups_bound: int | None = None) -> DataFrame:
-    """Zero-based rank inside each group, ordered by the 64-bit hash then ties.
+def with_hash_bucket(df: DataFrame, hash_col: str, bits: int = 12) -> DataFrame:
+    """Add ``_bucket``: the top ``bits`` bits of the 64-bit hash read unsigned."""
+    return df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - bits).cast("int"))
 
-    Buckets are the top ``bits`` bits of the hash read unsigned, so the order
-    is that of the unsigned hash. ``n_groups_bound`` (when the caller knows
-    how many groups there can be) lets the count table be broadcast.
+
+def hash_bucket_counts(bucketed: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Rows per (group, bucket): a partial aggregate, small whatever the groups' sizes.
+
+    Summing ``_n`` per group gives the group sizes, so callers that need both
+    read the rows once for counting.
     """
+    return bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def rank_in_buckets(bucketed: DataFrame, counts: DataFrame, group_cols: Sequence[str], hash_col: str,
+                    tie_cols: Sequence[str], rank_col: str = "rank", bits: int = 12,
+                    n_groups_bound: int | None = None) -> DataFrame:
+    """Rank rows of :func:`with_hash_bucket` output from their bucket counts."""
     group_cols = list(group_cols)
-    b = df.withColumn("_bucket", F.shiftrightunsigned(F.col(hash_col), 64 - bits).cast("int"))
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     bound = None if n_groups_bound is None else n_groups_bound * (1 << bits)
-    joined = b.join(broadcast_if_bounded(offsets, bound), on=[*group_cols, "_bucket"])
+    joined = bucketed.join(broadcast_if_bounded(offsets, bound), on=[*group_cols, "_bucket"])
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(hash_col, *tie_cols)
     return (joined.withColumn(rank_col, F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_bucket", "_offset"))
 
 
+def hash_rank(df: DataFrame, group_cols: Sequence[str], hash_col: str,
+              tie_cols: Sequence[str], rank_col: str = "rank", bits: int = 12,
+              n_groups_bound: int | None = None) -> DataFrame:
+    """Zero-based rank inside each group, ordered by the 64-bit hash then ties.
+
+    Buckets are the top ``bits`` bits of the hash read unsigned, so the order
+    is that of the unsigned hash. ``n_groups_bound`` (when the caller knows
+    how many groups there can be) lets the count table be broadcast.
+    """
+    b = with_hash_bucket(df, hash_col, bits)
+    counts = hash_bucket_counts(b, group_cols)
+    return rank_in_buckets(b, counts, group_cols, hash_col, tie_cols, rank_col, bits, n_groups_bound)
+
+
 def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
               width: int = 1 << 16) -> DataFrame:
     """Ids 0..n-1 in the order of ``order_cols``; the last one must be integral.

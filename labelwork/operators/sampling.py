@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labelwork.functions.hashing import stable_hash
 from labelwork.operators.broadcasting import broadcast_if_bounded
-from labelwork.operators.ranking import dense_ids, hash_rank
+from labelwork.operators.ranking import dense_ids, hash_bucket_counts, hash_rank, rank_in_buckets, with_hash_bucket
 
 
 def _fraction(x) -> Fraction:
@@ -75,12 +75,21 @@ def class_counts(df: DataFrame, label_col: str, by: Sequence[str] = ()) -> DataF
 
 
 def _assign(df: DataFrame, label_col: str, key_cols: Sequence[str], seed, purpose: str,
-            by: Sequence[str], quotas: DataFrame, n_classes_bound: int | None,
+            by: Sequence[str], make_quotas, n_classes_bound: int | None,
             names: Sequence[str], split_col: str) -> DataFrame:
+    """Rank every class by a seeded hash and cut it by its quotas.
+
+    The rows are counted once per (class, hash bucket); class sizes are sums
+    of those counts, so the input is read twice in all: once to count and
+    once to rank, and the count table is small.
+    """
     train_name, valid_name, test_name = names
-    hashed = df.withColumn("_h", stable_hash(seed, purpose, *key_cols))
-    ranked = hash_rank(hashed, [*by, label_col], "_h", key_cols, "_rank", n_groups_bound=n_classes_bound)
-    joined = ranked.join(broadcast_if_bounded(quotas, n_classes_bound), on=[*by, label_col])
+    groups = [*by, label_col]
+    hashed = with_hash_bucket(df.withColumn("_h", stable_hash(seed, purpose, *key_cols)), "_h")
+    counts = hash_bucket_counts(hashed, groups)
+    quotas = make_quotas(counts.groupBy(*groups).agg(F.sum("_n").alias("n")))
+    ranked = rank_in_buckets(hashed, counts, groups, "_h", key_cols, "_rank", n_groups_bound=n_classes_bound)
+    joined = ranked.join(broadcast_if_bounded(quotas, n_classes_bound), on=groups)
     r = F.col("_rank")
     split = (F.when(r < F.col("n_test"), F.lit(test_name))
              .when(r < F.col("n_test") + F.col("n_valid"), F.lit(valid_name))
@@ -100,11 +109,12 @@ def balanced_split(df: DataFrame, label_col: str, key_cols: Sequence[str], seed:
     splits the kept rows ``train`` / validation / ``test`` as
     :func:`stratified_split` does. Rows not kept are dropped.
     """
-    counts = class_counts(df, label_col, by)
-    g = Window.partitionBy(*by)
-    balanced = counts.withColumn("n", F.min("n").over(g))
     h = 1 - _fraction(train)
-    quotas = split_quotas(balanced, by, label_col, "n", h, _fraction(test) / h).withColumn("n_keep", F.col("n"))
+
+    def quotas(counts: DataFrame) -> DataFrame:
+        balanced = counts.withColumn("n", F.min("n").over(Window.partitionBy(*by)))
+        return split_quotas(balanced, by, label_col, "n", h, _fraction(test) / h).withColumn("n_keep", F.col("n"))
+
     return _assign(df, label_col, key_cols, seed, "balance-split", by, quotas, n_classes_bound, names, split_col)
 
 
@@ -128,18 +138,20 @@ def holdout_split(df: DataFrame, label_col: str, key_cols: Sequence[str], seed:
     test_share), validation the rest; class shares by largest remainder.
     Within a class the lowest hash ranks go to test, then validation, then train.
     """
-    counts = class_counts(df, label_col, by)
-    quotas = split_quotas(counts, by, label_col, "n", holdout, test_share).withColumn("n_keep", F.col("n"))
+    def quotas(counts: DataFrame) -> DataFrame:
+        return split_quotas(counts, by, label_col, "n", holdout, test_share).withColumn("n_keep", F.col("n"))
+
     return _assign(df, label_col, key_cols, seed, "split", by, quotas, n_classes_bound, names, split_col)
 
 
 def balance_classes(df: DataFrame, label_col: str, key_cols: Sequence[str], seed: int = 42,
                     by: Sequence[str] = (), n_classes_bound: int | None = None) -> DataFrame:
     """Sample every class, without replacement, down to the smallest class."""
-    counts = class_counts(df, label_col, by)
-    quotas = (counts.withColumn("n_keep", F.min("n").over(Window.partitionBy(*by)))
-              .withColumn("n_test", F.lit(0)).withColumn("n_valid", F.lit(0))
-              .withColumn("n_holdout", F.lit(0)).withColumn("n_train", F.col("n_keep")))
+    def quotas(counts: DataFrame) -> DataFrame:
+        return (counts.withColumn("n_keep", F.min("n").over(Window.partitionBy(*by)))
+                .withColumn("n_test", F.lit(0)).withColumn("n_valid", F.lit(0))
+                .withColumn("n_holdout", F.lit(0)).withColumn("n_train", F.col("n_keep")))
+
     return _assign(df, label_col, key_cols, seed, "balance", by, quotas, n_classes_bound,
                    ("_kept", "_unused", "_unused"), "_kept").drop("_kept")
 

@@ -124,28 +124,33 @@ def tokenize_reviews(spark: SparkSession, root: str, tokenizer_path: str | None
 # ---- the preparation job ---------------------------------------------------------------------
 
 
-def split_reviews(raw: DataFrame, seed: int = 42, train=0.9, test=0.05) -> DataFrame:
-    """Lazy plan: review_id, sentiment, label_id, split, review_body of the kept reviews.
+def split_reviews(raw: DataFrame, seed: int = 42, train=0.9, test=0.05, work_dir: str | None = None) -> DataFrame:
+    """Plan: review_id, sentiment, label_id, split, review_body of the kept reviews.
 
     review_id ranks every clean review (before the rating filter and before
-    sampling), so ids do not depend on the seed.
+    sampling), so ids do not depend on the seed. With ``work_dir`` the
+    labelled rows are written there once and read back, so the raw rows are
+    cleaned and numbered once instead of once per count table; without it
+    the plan stays lazy and recomputes them.
     """
     clean = clean_reviews(raw)
     ided = dense_ids(clean, REVIEW_KEY, "review_id")
-    labelled = with_sentiment(ided).where(F.col("sentiment").isNotNull())
-    return balanced_split(labelled.select("review_id", "sentiment", "label_id",
-                                          F.col("review_text").alias("review_body")),
-                          "sentiment", ["review_id"], seed=seed, train=train, test=test,
+    labelled = (with_sentiment(ided).where(F.col("sentiment").isNotNull())
+                .select("review_id", "sentiment", "label_id", F.col("review_text").alias("review_body")))
+    if work_dir is not None:
+        labelled.write.mode("overwrite").parquet(f"{work_dir}/labelled")
+        labelled = raw.sparkSession.read.parquet(f"{work_dir}/labelled")
+    return balanced_split(labelled, "sentiment", ["review_id"], seed=seed, train=train, test=test,
                           n_classes_bound=N_SENTIMENTS)
 
 
 def prepare_reviews(raw: DataFrame, seed: int = 42, max_len: int = 128, train=0.9, test=0.05,
-                    tokenizer_path: str | None = None) -> DataFrame:
-    """Lazy plan: review_id, sentiment, label_id, split, review_body, input_ids.
+                    tokenizer_path: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Plan: review_id, sentiment, label_id, split, review_body, input_ids.
 
-    Only balanced rows reach the tokenizer.
+    Only balanced rows reach the tokenizer. ``work_dir`` as in :func:`split_reviews`.
     """
-    split = split_reviews(raw, seed, train, test)
+    split = split_reviews(raw, seed, train, test, work_dir)
     tokens = tokenize_corpus(split, "review_body", "_raw_ids", tokenizer_path)
     framed = frame_sequences(tokens, "_raw_ids", max_len=max_len, start_id=BPE_START_ID,
                              end_id=BPE_END_ID, pad_id=BPE_PAD_ID)
@@ -180,7 +185,8 @@ def run_review_preparation(spark: SparkSession, raw: DataFrame, out_dir: str, se
     at = at or utc_now_seconds()
     paths = {"prepared": f"{out_dir}/prepared", "splits": f"{out_dir}/splits",
              "features": feature_table_path or f"{out_dir}/feature_table"}
-    prepare_reviews(raw, seed=seed, max_len=max_len).write.mode("overwrite").parquet(paths["prepared"])
+    prepare_reviews(raw, seed=seed, max_len=max_len, work_dir=out_dir).write.mode("overwrite").parquet(
+        paths["prepared"])
     prepared = spark.read.parquet(paths["prepared"])
     stamp = at.strftime("%Y-%m-%dT%H:%M:%SZ")
     tsv = prepared.select("review_id", "sentiment", "label_id", ids_as_text("input_ids").alias("input_ids"),
@@ -326,7 +332,7 @@ def review_split_leakage(spark: SparkSession, root: str, seed: int = 42) -> Data
     example in training and test. One row per such text (trimmed) with its
     splits and number of reviews.
     """
-    split = split_reviews(_raw(spark, root), seed)
+    split = split_reviews(_raw(spark, root), seed, work_dir=new_run_folder(spark, "review-leakage"))
     per_text = split.groupBy(F.trim("review_body").alias("text")).agg(
         F.sort_array(F.collect_set("split")).alias("splits"), F.count(F.lit(1)).alias("n_reviews"))
     return per_text.where(F.size("splits") > 1)
