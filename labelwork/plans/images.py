@@ -69,7 +69,8 @@ def prepare_manifest(pairs: DataFrame, seed: int = 42, event_time: float | None
     """Lazy-free plan of the manifest job: ids, split, class index, event time, target path.
 
     Ids rank (label, path) with a range sort (checkpointed once); the class
-    dictionary has one row per label and is broadcast.
+    dictionary has one row per distinct label, a count the manifest does not
+    bound, so adaptive execution broadcasts it after measuring it.
     """
     at = event_time if event_time is not None else dt.datetime.now(dt.timezone.utc).timestamp()
     keyed = with_object_keys(pairs)
@@ -77,7 +78,7 @@ def prepare_manifest(pairs: DataFrame, seed: int = 42, event_time: float | None
     split = holdout_split(ided, "label", ["id"], seed=seed, holdout=0.1, test_share=0.5, split_col="ds_type",
                           names=IMAGE_SPLIT_NAMES, n_classes_bound=N_LABELS)
     classes = index_classes(pairs, "label").select("label", "class_index")
-    out = split.join(F.broadcast(classes), "label").withColumn("event_time", F.lit(float(at)))
+    out = split.join(classes, "label").withColumn("event_time", F.lit(float(at)))
     return with_target_paths(out).select("id", "event_time", "s3_path", "label", "ds_type", "class_index",
                                          "target_path")
 
