@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from labelwork.operators.records import project_records, stamp_event_time, stringify_columns
+from labelwork.operators.requests import encode_text_requests, request_fields
 from labelwork.sources.manifest_files import read_label_manifest
 from labelwork.sources.request_files import read_requests
 from labelwork.sources.text_files import read_tokenized_csv
@@ -78,3 +79,11 @@ def test_record_shaping(spark):
     assert rows[0]["date"] == "2021-06-03T14:05:00Z"
     epoch = stamp_event_time(df, dt.datetime(2021, 6, 3, 14, 5, 0, tzinfo=dt.timezone.utc), "epoch")
     assert epoch.first()["event_time"] == 1622729100.0
+
+
+def test_text_request_round_trip(spark):
+    # Made-up texts with quotes, a tab, a newline, accents and an emoji.
+    texts = ['plain', 'say "hi"', "tab\there", "two\nlines", "café ☕", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    back = encode_text_requests(df, "t").select("i", request_fields("body")["text"].alias("text"))
+    assert sorted((r["i"], r["text"]) for r in back.collect()) == list(enumerate(texts))
