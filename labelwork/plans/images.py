@@ -147,10 +147,8 @@ def materialize_image_folder(spark: SparkSession, root: str, folder: str, seed:
     return spark.read.parquet(written)
 
 
-def image_folder_listing(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Write the split image tree, then list it: split, class_name, file_name, size_bytes."""
-    folder = new_run_folder(spark, "image-folder")
-    materialize_image_folder(spark, root, folder, seed)
+def list_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List a split/class/file image tree: split, class_name, file_name, size_bytes."""
     return read_image_folder(spark, folder).select("split", "class_name", "file_name", "size_bytes")
 
 

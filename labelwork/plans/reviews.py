@@ -216,20 +216,12 @@ def review_feature_records(spark: SparkSession, root: str, seed: int = 42,
     return read_features(spark, table, latest=False)
 
 
-def feature_table_latest(spark: SparkSession, root: str, split: str | None = None,
-                         first_seed: int = 42, rerun_seed: int = 7) -> DataFrame:
-    """Two runs appended to one feature table, read back newest record per id.
+def latest_feature_records(spark: SparkSession, table_path: str, split: str | None = None) -> DataFrame:
+    """The newest record per review id of a review feature table, optionally only ids whose newest is in ``split``.
 
-    The rerun uses another seed and a later event time, so records may move
-    between splits; reading keeps each id's newest record.
+    Preparation reruns append the same ids with a later event time; this is
+    the read a training job makes of such a table.
     """
-    out = new_run_folder(spark, "feature-latest")
-    table_path = f"{out}/feature_table"
-    raw = _raw(spark, root)
-    t1 = utc_now_seconds()
-    run_review_preparation(spark, raw, f"{out}/run1", seed=first_seed, at=t1, feature_table_path=table_path)
-    run_review_preparation(spark, raw, f"{out}/run2", seed=rerun_seed, at=t1 + dt.timedelta(hours=1),
-                           feature_table_path=table_path)
     table = create_feature_table(spark, table_path, partition_by=["split_type"])
     return read_features(spark, table, split=split, split_col="split_type")
 

@@ -1,11 +1,13 @@
 """The review preparation job, its sinks and the text classifier on the sf0.01 tables."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from labelwork.plans import reviews
 from labelwork.plans.models import fit_text_classifier
+from labelwork.session import new_run_folder
 from tests.oracle import assert_same, duck
 
 
@@ -33,12 +35,24 @@ def test_roundtrip_keeps_every_text(spark, data_dir):
     assert want.exceptAll(back.select(*want.columns)).count() == 0
 
 
-def test_feature_table_latest_one_row_per_id(spark, data_dir):
+def test_latest_feature_records_after_a_rerun(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    out = reviews.feature_table_latest(spark, root)
-    assert out.count() == out.select("review_id").distinct().count() > 0
-    train = reviews.feature_table_latest(spark, root, split="train")
-    assert train.where(F.col("split_type") != "train").count() == 0
+    raw = spark.read.parquet(f"{root}/review_rows.parquet")
+    out = new_run_folder(spark, "latest-test")
+    table = f"{out}/table"
+    t1 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    reviews.run_review_preparation(spark, raw, f"{out}/a", seed=42, at=t1, feature_table_path=table)
+    reviews.run_review_preparation(spark, raw, f"{out}/b", seed=7, at=t1 + dt.timedelta(hours=1),
+                                   feature_table_path=table)
+    latest = reviews.latest_feature_records(spark, table)
+    second = spark.read.parquet(f"{out}/b/prepared")
+    assert latest.count() == latest.select("review_id").distinct().count() > 0
+    # an id kept by the rerun carries the rerun's time and split
+    rerun = latest.join(second.select(F.col("review_id").cast("string").alias("review_id"), "split"), "review_id")
+    assert rerun.count() == second.count()
+    assert rerun.where((F.col("date") != "2024-01-01T13:00:00Z") | (F.col("split_type") != F.col("split"))).count() == 0
+    train = reviews.latest_feature_records(spark, table, split="train")
+    assert train.where(F.col("split_type") != "train").count() == 0 and train.count() > 0
 
 
 def test_text_classifier_beats_majority(spark, data_dir):
