@@ -34,6 +34,21 @@ def confusion_matrix(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
         F.count(F.lit(1)).alias("n"))
 
 
+def top_confused_pairs(cells: DataFrame, by: Sequence[str] = (), k: int = 5) -> DataFrame:
+    """The ``k`` largest off-diagonal confusion cells per group, with the share of their true class.
+
+    Reads the confusion cells (at most classes x classes rows per group),
+    never the predictions, so the ranking window is small whatever the
+    prediction volume. Ties rank by true then predicted label.
+    """
+    support = cells.groupBy(*by, "true_label").agg(F.sum("n").alias("support"))
+    off = cells.where(F.col("true_label") != F.col("pred_label")).join(support, [*by, "true_label"])
+    order = Window.partitionBy(*by).orderBy(F.col("n").desc(), F.col("true_label"), F.col("pred_label"))
+    return (off.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(*by, "rank", "true_label", "pred_label", "n", "support",
+                    (F.col("n") / F.col("support")).alias("share_of_true")))
+
+
 def per_class_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per class of the class set (true or predicted labels): support, tp, predicted."""
     roles = F.array(

@@ -44,6 +44,12 @@ def prediction_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return M.confusion_matrix(_predictions(spark, root).select(*GROUP, M.LABEL, M.PRED), GROUP)
 
 
+def prediction_top_confusions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most frequent wrong (true, predicted) pairs per run and split, and their share of the true class."""
+    cells = M.confusion_matrix(_predictions(spark, root).select(*GROUP, M.LABEL, M.PRED), GROUP)
+    return M.top_confused_pairs(cells, GROUP, k)
+
+
 def two_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the two-class runs, class 1 positive."""
     two = _n_classes(spark, root).where(F.col("n_classes") == 2).select("run_id")
@@ -117,6 +123,19 @@ PREDICTION_CONFUSION_SQL = """
 SELECT run_id, split, true_label, pred_label, count(*) AS n FROM predictions GROUP BY ALL
 """
 
+TOP_CONFUSIONS_SQL = """
+WITH cells AS (SELECT run_id, split, true_label, pred_label, count(*) AS n FROM predictions GROUP BY ALL),
+support AS (SELECT run_id, split, true_label, sum(n) AS support FROM cells GROUP BY ALL),
+ranked AS (
+    SELECT c.run_id, c.split, row_number() OVER (PARTITION BY c.run_id, c.split
+                                                 ORDER BY c.n DESC, c.true_label, c.pred_label) AS rank,
+           c.true_label, c.pred_label, c.n, s.support, c.n / s.support AS share_of_true
+    FROM cells c JOIN support s USING (run_id, split, true_label)
+    WHERE c.true_label <> c.pred_label
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
 _USABLE = """(logits IS NOT NULL AND len(logits) > 0 AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x)))
               AND true_label >= 0 AND true_label < len(logits))"""
 

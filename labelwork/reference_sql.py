@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "encode_image_payloads": images.IMAGE_PAYLOADS_SQL,
     "prediction_accuracy": evaluation.PREDICTION_ACCURACY_SQL,
     "confusion_matrix": evaluation.PREDICTION_CONFUSION_SQL,
+    "top_confused_pairs": evaluation.TOP_CONFUSIONS_SQL,
     "prediction_cross_entropy": evaluation.PREDICTION_CROSS_ENTROPY_SQL,
     "batch_metric_rollup": evaluation.BATCH_METRIC_ROLLUP_SQL,
     "binary_metrics": evaluation.TWO_CLASS_METRICS_SQL,

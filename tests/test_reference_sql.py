@@ -24,6 +24,7 @@ QUERY_FUNCTIONS = {
     "encode_image_payloads": "images.image_payloads",
     "prediction_accuracy": "evaluation.prediction_accuracy",
     "confusion_matrix": "evaluation.prediction_confusion_matrix",
+    "top_confused_pairs": "evaluation.prediction_top_confusions",
     "prediction_cross_entropy": "evaluation.prediction_cross_entropy",
     "batch_metric_rollup": "evaluation.batch_metric_rollup",
     "binary_metrics": "evaluation.two_class_metrics",
