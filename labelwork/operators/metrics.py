@@ -199,24 +199,45 @@ def prediction_cells(df: DataFrame, by: Sequence[str] = (), logits: str = "logit
 
 
 def evaluation_summary(df: DataFrame, by: Sequence[str] = (), positive: int = 1) -> DataFrame:
-    """Per group: n_rows, n_correct, accuracy, loss, weighted and class-``positive`` metrics."""
+    """Per group: n_rows, n_correct, accuracy, loss, weighted and class-``positive`` metrics.
+
+    The predictions are read once: their confusion cells (with loss sums)
+    become one per-class table, and every figure of the group is a second
+    small aggregate over it. The class-``positive`` counts are that class's
+    row (tp; fp = predicted - tp; fn = support - tp).
+    """
     if not by:
         return evaluation_summary(df.withColumn("_all", F.lit(0)), ["_all"], positive).drop("_all")
     cells = prediction_cells(df, by)
-    weighted = _weighted(per_class_metrics(per_class_counts(cells.select(*by, "true_label", "pred_label", "n"),
-                                                            by)), by)
-    t, p = F.col("true_label") == positive, F.col("pred_label") == positive
-    side = cells.groupBy(*by).agg(
-        F.try_divide(F.sum("ce_sum"), F.sum("ce_n").cast("double")).alias("loss"),
-        F.sum(F.when(t & p, F.col("n")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~t & p, F.col("n")).otherwise(0)).alias("fp"),
-        F.sum(F.when(t & ~p, F.col("n")).otherwise(0)).alias("fn"))
+    roles = F.array(
+        F.struct(F.col("true_label").alias("label"), F.col("n").alias("support"),
+                 F.when(F.col("true_label") == F.col("pred_label"), F.col("n")).otherwise(F.lit(0)).alias("tp"),
+                 F.lit(0).cast("long").alias("predicted"),
+                 F.coalesce(F.col("ce_sum"), F.lit(0.0)).alias("ce_sum"), F.col("ce_n").alias("ce_n")),
+        F.struct(F.col("pred_label").alias("label"), F.lit(0).cast("long").alias("support"),
+                 F.lit(0).cast("long").alias("tp"), F.col("n").alias("predicted"),
+                 F.lit(0.0).alias("ce_sum"), F.lit(0).cast("long").alias("ce_n")))
+    classes = per_class_metrics(cells.select(*by, F.inline(roles)).groupBy(*by, "label").agg(
+        F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"),
+        F.sum("ce_sum").alias("ce_sum"), F.sum("ce_n").alias("ce_n")))
+    n = F.sum("support")
+    is_pos = F.col("label") == positive
+    out = classes.groupBy(*by).agg(
+        n.alias("n_rows"), F.sum("tp").alias("n_correct"),
+        (F.sum(F.col("precision") * F.col("support")) / n).alias("precision"),
+        (F.sum(F.col("recall") * F.col("support")) / n).alias("recall"),
+        (F.sum(F.col("f1") * F.col("support")) / n).alias("f1"),
+        F.try_divide(F.sum("ce_sum"), F.sum("ce_n").cast("double")).alias("_loss"),
+        F.sum("ce_n").alias("_ce_n"),
+        F.coalesce(F.sum(F.when(is_pos, F.col("tp"))), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum(F.when(is_pos, F.col("predicted") - F.col("tp"))), F.lit(0)).alias("fp"),
+        F.coalesce(F.sum(F.when(is_pos, F.col("support") - F.col("tp"))), F.lit(0)).alias("fn"))
+    out = out.withColumn("loss", F.when(F.col("_ce_n") > 0, F.col("_loss"))).drop("_loss", "_ce_n")
     b_p = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     b_r = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
-    side = side.withColumn("b_precision", b_p).withColumn("b_recall", b_r).withColumn(
+    out = out.withColumn("b_precision", b_p).withColumn("b_recall", b_r).withColumn(
         "b_f1", F.try_divide(2 * F.col("b_precision") * F.col("b_recall"), F.col("b_precision") + F.col("b_recall")))
-    return weighted.join(side, list(by)).withColumn(
-        "accuracy", F.col("n_correct") / F.col("n_rows"))
+    return out.withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
 
 
 def epoch_history(df: DataFrame, n_classes: DataFrame | None = None,

@@ -83,3 +83,58 @@ def test_batch_rollup_equals_rows(spark, preds):
     direct = {r["run_id"]: r for r in M.cross_entropy_loss(ldf, ["run_id"]).collect()}
     for g in range(3):
         assert math.isclose(rolled[g]["loss"], direct[g]["loss"])
+
+
+def _ce(logits, label):
+    if logits is None or not logits or any(math.isnan(x) for x in logits) or not 0 <= label < len(logits):
+        return None
+    m = max(logits)
+    return m + math.log(sum(math.exp(x - m) for x in logits)) - logits[label]
+
+
+def test_evaluation_summary_against_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    # group 0: three classes, class 2 never predicted; a NaN logit and a null logit row
+    for i in range(150):
+        t = rnd.choice([0, 1, 2])
+        p = t if (t != 2 and rnd.random() < 0.7) else rnd.choice([0, 1])
+        logits = [rnd.uniform(-3, 3) for _ in range(3)]
+        rows.append((0, "valid", i, t, p, logits))
+    rows.append((0, "valid", 900, 1, 1, [0.5, float("nan"), 0.1]))
+    rows.append((0, "valid", 901, 0, 1, None))
+    # group 1: two classes with large logits and a label outside the logits
+    for i in range(80):
+        t = rnd.choice([0, 1])
+        p = t if rnd.random() < 0.8 else 1 - t
+        rows.append((1, "test", i, t, p, [rnd.uniform(-1000, 1000), rnd.uniform(-1000, 1000)]))
+    rows.append((1, "test", 500, 3, 0, [1.0, 2.0]))
+    # group 2: no row is or predicts the positive class 1
+    for i in range(20):
+        rows.append((2, "test", i, 0 if i % 3 else 2, 0, [0.0, 0.0, 0.0]))
+    df = spark.createDataFrame(rows, "run_id long, split string, example_id long, true_label int, pred_label int, "
+                                     "logits array<double>")
+    got = {(r["run_id"], r["split"]): r for r in M.evaluation_summary(df, ["run_id", "split"]).collect()}
+    assert len(got) == 3
+    for key in got:
+        group = [r for r in rows if (r[0], r[1]) == key]
+        pairs = [(r[3], r[4]) for r in group]
+        _, (wp, wr, wf), _ = brute(pairs)
+        r = got[key]
+        assert r["n_rows"] == len(group) and r["n_correct"] == sum(t == p for t, p in pairs)
+        assert math.isclose(r["accuracy"], r["n_correct"] / len(group))
+        assert math.isclose(r["precision"], wp) and math.isclose(r["recall"], wr) and math.isclose(r["f1"], wf)
+        losses = [c for c in (_ce(r_[5], r_[3]) for r_ in group) if c is not None]
+        assert math.isclose(r["loss"], sum(losses) / len(losses), rel_tol=1e-9)
+        tp = sum(t == 1 and p == 1 for t, p in pairs)
+        fp = sum(t != 1 and p == 1 for t, p in pairs)
+        fn = sum(t == 1 and p != 1 for t, p in pairs)
+        assert (r["tp"], r["fp"], r["fn"]) == (tp, fp, fn)
+        if tp + fp:
+            assert math.isclose(r["b_precision"], tp / (tp + fp))
+        else:
+            assert r["b_precision"] is None
+        if tp + fn:
+            assert math.isclose(r["b_recall"], tp / (tp + fn))
+        else:
+            assert r["b_recall"] is None
