@@ -27,6 +27,37 @@ def normalize_history(raw: DataFrame, split_col: str = "split") -> DataFrame:
             .agg(*[F.max(m).alias(m) for m in METRICS]))
 
 
+def history_gaps(raw: DataFrame, split_col: str = "split") -> DataFrame:
+    """Audit of a raw metric log per (run_id, split): gaps, restart copies and copies that disagree.
+
+    Epochs are zero-based, so a run logged up to epoch L should hold L + 1
+    epochs. Per group: rows logged, distinct epochs, last epoch, epochs
+    missing below the last, the first missing epoch (null when none),
+    epochs logged more than once, and epochs whose copies hold two different
+    values of one metric (a copy lacking a value does not count). Groups are
+    the epochs of one run, so every window here is small.
+    """
+    split = F.when(F.col(split_col).isin("valid", "validation"), F.lit(VALIDATION)).otherwise(F.col(split_col))
+    differs = [F.coalesce(F.max(m) != F.min(m), F.lit(False)) for m in METRICS]
+    conflict = differs[0]
+    for d in differs[1:]:
+        conflict = conflict | d
+    per_epoch = (raw.withColumn(split_col, split).groupBy("run_id", split_col, "epoch")
+                 .agg(F.count(F.lit(1)).alias("_copies"), conflict.alias("_conflict")))
+    order = Window.partitionBy("run_id", split_col).orderBy("epoch")
+    prev = F.lag("epoch").over(order)
+    gap_start = F.when(prev.isNull() & (F.col("epoch") > 0), F.lit(0)).when(F.col("epoch") - prev > 1, prev + 1)
+    per_epoch = per_epoch.withColumn("_gap_start", gap_start)
+    return (per_epoch.groupBy("run_id", split_col).agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_epochs"),
+        F.max("epoch").alias("last_epoch"), F.min("_gap_start").alias("first_missing_epoch"),
+        F.count_if(F.col("_copies") > 1).alias("repeated_epochs"),
+        F.count_if("_conflict").alias("conflicting_epochs"))
+        .withColumn("missing_epochs", (F.col("last_epoch") + 1 - F.col("n_epochs")).cast("long"))
+        .select("run_id", split_col, "n_rows", "n_epochs", "last_epoch", "missing_epochs", "first_missing_epoch",
+                "repeated_epochs", "conflicting_epochs"))
+
+
 def validation_history(history: DataFrame) -> DataFrame:
     return history.where(F.col("split") == VALIDATION)
 

@@ -30,6 +30,11 @@ def normalize_epoch_history(spark: SparkSession, root: str) -> DataFrame:
     return merged
 
 
+def run_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and split: epochs missing from the logged history, restart copies and disagreeing copies."""
+    return S.history_gaps(read_table(spark, root, "epoch_metrics"))
+
+
 def checkpoint_epochs(spark: SparkSession, root: str, threshold: float = 0.85) -> DataFrame:
     return S.checkpoint_epochs(_history(spark, root), threshold)
 
@@ -168,3 +173,27 @@ SELECT study, status, count(*) AS n_runs,
 FROM training_runs r LEFT JOIN (SELECT DISTINCT run_id FROM epoch_metrics) l ON l.run_id = r.run_id
 GROUP BY study, status
 """
+
+HISTORY_GAPS_SQL = """
+WITH logs AS (
+    SELECT run_id, CASE WHEN split IN ('valid', 'validation') THEN 'validation' ELSE split END AS split,
+           epoch, loss, accuracy, f1, precision, recall
+    FROM epoch_metrics
+),
+per_epoch AS (
+    SELECT run_id, split, epoch, count(*) AS copies,
+           coalesce(max(loss) <> min(loss), false) OR coalesce(max(accuracy) <> min(accuracy), false)
+           OR coalesce(max(f1) <> min(f1), false) OR coalesce(max(precision) <> min(precision), false)
+           OR coalesce(max(recall) <> min(recall), false) AS conflict
+    FROM logs GROUP BY ALL
+),
+gaps AS (
+    SELECT *, CASE WHEN lag(epoch) OVER w IS NULL AND epoch > 0 THEN 0
+                   WHEN epoch - lag(epoch) OVER w > 1 THEN lag(epoch) OVER w + 1 END AS gap_start
+    FROM per_epoch WINDOW w AS (PARTITION BY run_id, split ORDER BY epoch)
+)
+SELECT run_id, split, sum(copies) AS n_rows, count(*) AS n_epochs, max(epoch) AS last_epoch,
+       max(epoch) + 1 - count(*) AS missing_epochs, min(gap_start) AS first_missing_epoch,
+       count_if(copies > 1) AS repeated_epochs, count_if(conflict) AS conflicting_epochs
+FROM gaps GROUP BY run_id, split
+"""

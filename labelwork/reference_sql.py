@@ -41,6 +41,7 @@ REFERENCE_SQL = {
     "learning_curves": history.LEARNING_CURVES_SQL,
     "best_trials": history.BEST_TRIALS_SQL,
     "select_model": history.SELECT_MODEL_SQL,
+    "run_history_gaps": history.HISTORY_GAPS_SQL,
     "run_status_overview": history.RUN_STATUS_OVERVIEW_SQL,
     "usage_summary": profiling.USAGE_SUMMARY_SQL,
     "low_gpu_utilization": profiling.LOW_GPU_UTILIZATION_SQL,

@@ -27,3 +27,26 @@ def test_restart_copies_merge(spark):
                                       "f1 double, precision double, recall double")
     out = S.normalize_history(raw).collect()
     assert len(out) == 1 and out[0]["split"] == "validation" and out[0]["loss"] == 0.7 and out[0]["f1"] == 0.45
+
+
+def test_history_gaps_on_built_logs(spark):
+    cols = "run_id long, split string, epoch int, loss double, accuracy double, f1 double, precision double, recall double"
+    rows = [
+        # run 1 train: epochs 0, 1, 3 (2 missing); epoch 1 logged twice, the copy lacks loss (no conflict)
+        (1, "train", 0, 1.0, 0.5, 0.5, 0.5, 0.5), (1, "train", 1, 0.9, 0.6, 0.6, 0.6, 0.6),
+        (1, "train", 1, None, 0.6, 0.6, 0.6, 0.6), (1, "train", 3, 0.7, 0.7, 0.7, 0.7, 0.7),
+        # run 1 validation under both names: epochs 1 and 2 only (0 missing); epoch 2 copies disagree
+        (1, "valid", 1, 0.8, 0.6, 0.6, 0.6, 0.6), (1, "validation", 2, 0.7, 0.65, 0.6, 0.6, 0.6),
+        (1, "valid", 2, 0.7, 0.66, 0.6, 0.6, 0.6),
+        # run 2 test: one epoch, complete
+        (2, "test", 0, 0.5, 0.8, 0.8, 0.8, 0.8),
+    ]
+    got = {(r["run_id"], r["split"]): r.asDict() for r in S.history_gaps(spark.createDataFrame(rows, cols)).collect()}
+    assert got[(1, "train")] == {"run_id": 1, "split": "train", "n_rows": 4, "n_epochs": 3, "last_epoch": 3,
+                                 "missing_epochs": 1, "first_missing_epoch": 2, "repeated_epochs": 1,
+                                 "conflicting_epochs": 0}
+    assert got[(1, "validation")] == {"run_id": 1, "split": "validation", "n_rows": 3, "n_epochs": 2,
+                                      "last_epoch": 2, "missing_epochs": 1, "first_missing_epoch": 0,
+                                      "repeated_epochs": 1, "conflicting_epochs": 1}
+    assert got[(2, "test")]["missing_epochs"] == 0 and got[(2, "test")]["first_missing_epoch"] is None
+    assert len(got) == 3

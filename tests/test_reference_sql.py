@@ -42,6 +42,7 @@ QUERY_FUNCTIONS = {
     "best_trials": "history.best_trials",
     "select_model": "history.select_model",
     "run_status_overview": "history.run_status_overview",
+    "run_history_gaps": "history.run_history_gaps",
     "usage_summary": "profiling.usage_summary",
     "low_gpu_utilization": "profiling.low_gpu_utilization",
     "gpu_memory_increase": "profiling.gpu_memory_increase",
