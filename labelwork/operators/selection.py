@@ -152,11 +152,22 @@ def run_scores(history: DataFrame) -> DataFrame:
     return v.join(t, "run_id", "left")
 
 
-def best_trials(scores: DataFrame, runs: DataFrame, k: int = 1, by: Sequence[str] = ("study",)) -> DataFrame:
-    """Top ``k`` runs per study by best validation accuracy; ties to the lower run_id."""
+def best_trials(scores: DataFrame, runs: DataFrame, k: int = 1, by: Sequence[str] = ("study",),
+                buckets: int = 64) -> DataFrame:
+    """Top ``k`` runs per study by best validation accuracy; ties to the lower run_id.
+
+    Two-stage top-k: the top ``k`` of each (study, run hash bucket) first,
+    then the top ``k`` of those at most ``k x buckets`` candidates per study,
+    so a study holding most runs is ranked by many tasks.
+    """
     joined = scores.join(runs.select("run_id", *by, "arch", "learning_rate"), "run_id")
-    w = Window.partitionBy(*by).orderBy(F.col("valid_accuracy").desc(), F.col("run_id").asc())
-    return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = (F.col("valid_accuracy").desc(), F.col("run_id").asc())
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets))
+    local = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    candidates = (joined.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local))
+                  .where(F.col("_r") <= k).drop("_bucket", "_r"))
+    w = Window.partitionBy(*by).orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*by, F.col("rank").cast("int").alias("rank"), "run_id", "arch", "learning_rate",
                     F.col("valid_accuracy").alias("score")))
 
@@ -166,15 +177,18 @@ def select_model(scores: DataFrame, runs: DataFrame, tolerance: float = 0.02,
     """Best validation accuracy; among runs within ``tolerance`` of it, the best test accuracy.
 
     With no close run tested, the best validation accuracy wins. Ties go to
-    the lower run_id.
+    the lower run_id. Only grouped aggregates (partial before the shuffle):
+    the best value per study, then one pick per study as the minimum of a
+    sort-key struct.
     """
     joined = scores.join(runs.select("run_id", *by), "run_id")
-    g = Window.partitionBy(*by)
-    close = (joined.withColumn("_best", F.max("valid_accuracy").over(g))
-             .where(F.col("valid_accuracy") >= F.col("_best") - F.lit(tolerance)))
-    close = close.withColumn("n_close", F.count(F.lit(1)).over(g))
-    order = Window.partitionBy(*by).orderBy(
-        F.col("test_accuracy").isNull().asc(), F.coalesce(F.col("test_accuracy"), F.col("valid_accuracy")).desc(),
-        F.col("run_id").asc())
-    return (close.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
-            .select(*by, "run_id", "valid_accuracy", "test_accuracy", "n_close"))
+    best = joined.groupBy(*by).agg(F.max("valid_accuracy").alias("_best"))
+    close = joined.join(best, list(by)).where(F.col("valid_accuracy") >= F.col("_best") - F.lit(tolerance))
+    key = F.struct(F.col("test_accuracy").isNull().alias("untested"),
+                   (-F.coalesce(F.col("test_accuracy"), F.col("valid_accuracy"))).alias("neg_score"),
+                   F.col("run_id").alias("run_id"), F.col("valid_accuracy").alias("valid_accuracy"),
+                   F.col("test_accuracy").alias("test_accuracy"))
+    picked = close.groupBy(*by).agg(F.min(key).alias("_pick"), F.count(F.lit(1)).alias("n_close"))
+    return picked.select(*by, F.col("_pick.run_id").alias("run_id"),
+                         F.col("_pick.valid_accuracy").alias("valid_accuracy"),
+                         F.col("_pick.test_accuracy").alias("test_accuracy"), "n_close")

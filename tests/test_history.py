@@ -50,3 +50,32 @@ def test_history_gaps_on_built_logs(spark):
                                       "repeated_epochs": 1, "conflicting_epochs": 1}
     assert got[(2, "test")]["missing_epochs"] == 0 and got[(2, "test")]["first_missing_epoch"] is None
     assert len(got) == 3
+
+
+def test_best_trials_and_select_model_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    # one crowded study, one small study, one study whose close runs are all untested
+    runs, scores = [], []
+    for rid in range(1, 301):
+        study = "big" if rid <= 250 else ("small" if rid <= 280 else "untested")
+        runs.append((rid, study, "arch", 0.01))
+        valid = round(rnd.choice([0.5, 0.6, 0.7, 0.8, 0.81, 0.8]), 2)
+        test = None if study == "untested" or rnd.random() < 0.3 else round(rnd.random(), 3)
+        scores.append((rid, valid, test))
+    runs_df = spark.createDataFrame(runs, "run_id long, study string, arch string, learning_rate double")
+    scores_df = spark.createDataFrame(scores, "run_id long, valid_accuracy double, test_accuracy double")
+    study_of = {r[0]: r[1] for r in runs}
+    for k in (1, 3):
+        got = {(r["study"], r["rank"]): r["run_id"]
+               for r in S.best_trials(scores_df, runs_df, k=k, buckets=4).collect()}
+        for study in ("big", "small", "untested"):
+            ranked = sorted((s for s in scores if study_of[s[0]] == study), key=lambda s: (-s[1], s[0]))
+            assert [got[(study, i + 1)] for i in range(k)] == [s[0] for s in ranked[:k]]
+    picked = {r["study"]: r for r in S.select_model(scores_df, runs_df, tolerance=0.02).collect()}
+    for study in ("big", "small", "untested"):
+        mine = [s for s in scores if study_of[s[0]] == study]
+        best = max(s[1] for s in mine)
+        close = [s for s in mine if s[1] >= best - 0.02]
+        want = min(close, key=lambda s: (s[2] is None, -(s[2] if s[2] is not None else s[1]), s[0]))
+        assert picked[study]["run_id"] == want[0] and picked[study]["n_close"] == len(close)
