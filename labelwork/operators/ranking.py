@@ -96,25 +96,27 @@ def sorted_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
                n_parts: int | None = None) -> DataFrame:
     """Ids 0..n-1 in the order of any sortable key columns.
 
-    A range repartition sorts the rows across tasks; the sorted rows are
-    checkpointed to the shared checkpoint folder so partition numbers and
-    positions are fixed, a small count per partition is prefix-summed (one
-    row per partition, so its broadcast is bounded by the partition count),
-    and each row's id is its partition offset plus its position. The rows
-    shuffle once and no task sees more than its range. Rank narrow key rows
-    and join wide columns back afterwards.
+    A range repartition sorts the rows across tasks, and each task writes
+    its sorted range as one Parquet file under a new folder of the shared
+    checkpoint folder (one computation; lineage ends there). A file's part
+    number gives its place in the order and Parquet's row index a row's
+    place in its file, however the files are split on reading. Rows per
+    file are counted and prefix-summed on a table with one row per file
+    (so its broadcast is bounded by the partition count). The rows shuffle
+    once and no task sees more than its range. Rank narrow key rows and
+    join wide columns back afterwards.
     """
-    from labelwork.session import shared_folder
+    from labelwork.session import new_run_folder
     spark = df.sparkSession
-    shared_folder(spark)
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(broadcast_if_bounded(offsets, n), on="_pid")
-            .withColumn(id_col, (F.col("_off") + position).cast("long"))
-            .drop("_pid", "_mid", "_off"))
+    folder = new_run_folder(spark, "sorted-ids")
+    df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    tagged = rows.select("*", F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
+                         .cast("int").alias("_part"), F.col("_metadata.row_index").alias("_pos"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (tagged.join(broadcast_if_bounded(offsets, n), on="_part")
+            .withColumn(id_col, (F.col("_off") + F.col("_pos")).cast("long"))
+            .drop("_part", "_pos", "_off"))
