@@ -36,36 +36,37 @@ def run_history_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkpoint_epochs(spark: SparkSession, root: str, threshold: float = 0.85) -> DataFrame:
+    """Validation epochs at which a run saves a checkpoint: accuracy at the threshold, above all earlier epochs."""
     return S.checkpoint_epochs(_history(spark, root), threshold)
 
 
 def best_checkpoint(spark: SparkSession, root: str, threshold: float = 0.85) -> DataFrame:
-    """Validation epochs at which a run saves a checkpoint: accuracy at the threshold, above all earlier epochs."""
+    """Each run's restored epoch: its last checkpoint epoch, or its final epoch when none qualifies."""
     return S.best_checkpoint(_history(spark, root), threshold)
 
 
 def early_stop_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's restored epoch: its last checkpoint epoch, or its final epoch when none qualifies."""
+    """Epoch at which each run stops because validation accuracy has not risen for four epochs."""
     return S.early_stop_on_accuracy(_history(spark, root))
 
 
 def early_stop_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Epoch at which each run stops because validation accuracy has not risen for four epochs."""
+    """Epoch at which each run stops because validation loss failed to improve on its best so far."""
     return S.early_stop_on_loss(_history(spark, root))
 
 
 def learning_curves(spark: SparkSession, root: str) -> DataFrame:
-    """Epoch at which each run stops because validation loss failed to improve on its best so far."""
+    """Training and validation values of five metrics side by side, per run and epoch."""
     return S.learning_curves(_history(spark, root))
 
 
 def best_trials(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
-    """Training and validation values of five metrics side by side, per run and epoch."""
+    """The top runs of each study by best validation accuracy."""
     return S.best_trials(S.run_scores(_history(spark, root)), _runs(spark, root), k)
 
 
 def select_model(spark: SparkSession, root: str, tolerance: float = 0.02) -> DataFrame:
-    """The top runs of each study by best validation accuracy."""
+    """Each study's chosen run: best validation accuracy, then best test accuracy among close runs."""
     return S.select_model(S.run_scores(_history(spark, root)), _runs(spark, root), tolerance)
 
 
