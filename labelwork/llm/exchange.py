@@ -80,7 +80,8 @@ def may_be_in(key: Column, keys: DataFrame, bits: int = FILTER_BITS) -> Column:
     there are. Use it ahead of a join, to shuffle fewer rows; nulls are not in.
     """
     spot = F.shiftrightunsigned(F.xxhash64(keys.columns[0]), 64 - bits)
-    words = (keys.select(F.shiftright(spot, 5).alias("word"), F.shiftleft(F.lit(1).cast("long"), (spot % 32).cast("int")).alias("bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 32).cast("int"))
+    words = (keys.select(F.shiftright(spot, 5).alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(1 << (bits - 5), np.uint32)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
