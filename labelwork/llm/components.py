@@ -47,13 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             node, root = union_find(*(c.to_numpy() for c in batch.columns))
             yield pa.RecordBatch.from_pydict({"a": node, "b": root})
 
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node"))
-    if edges.isEmpty():
-        return nodes.select("node", F.col("node").alias("component"))
     folder = new_run_folder(spark, "edges")
     edges.write.parquet(folder)
-    nodes = spark.read.parquet(folder).select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = spark.read.parquet(folder).mapInArrow(join_own, "a long, b long")
+    edges = spark.read.parquet(folder)
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = edges.mapInArrow(join_own, "a long, b long")
     state = None
     while True:
         both = links.union(links.select("b", "a"))
