@@ -27,14 +27,32 @@ def part_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
 
 
-def _to_bytes(values: np.ndarray) -> bytes:
+def _planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, which the shuffle compresses well."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
+def _from_planes(data: bytes, dtype: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
+
+
+def _to_bytes(values: np.ndarray) -> bytes:
+    """The number of runs of equal values, their lengths and their values; all values if runs are short."""
+    start = np.r_[0, np.flatnonzero(values[1:] != values[:-1]) + 1]
+    if 2 * len(start) > len(values):
+        return (0).to_bytes(8, "little") + _planes(values)
+    length = np.diff(np.r_[start, len(values)]).astype(np.uint32)
+    return len(start).to_bytes(8, "little") + _planes(length) + _planes(values[start])
+
+
 def _from_bytes(parts: list[bytes], dtype: np.dtype) -> np.ndarray:
-    arrays = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
-              for p in parts]
+    arrays = []
+    for data in parts:
+        if runs := int.from_bytes(data[:8], "little"):
+            length = _from_planes(data[8:8 + 4 * runs], np.dtype(np.uint32))
+            arrays.append(np.repeat(_from_planes(data[8 + 4 * runs:], dtype), length))
+        else:
+            arrays.append(_from_planes(data[8:], dtype))
     return np.concatenate(arrays) if arrays else np.zeros(0, dtype)
 
 

@@ -23,7 +23,9 @@ from labelwork.session import new_run_folder
 
 SHINGLE = 5
 PERCENT = 75
-RANGES = 16
+RANGE_BITS = 4
+# Enough to tell the shingles of two documents apart; a chance match elsewhere only costs a comparison.
+KEPT_BITS = 48
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -68,8 +70,8 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
             if sets:
                 n = np.array([len(s) for s in sets.values()], np.int32)
                 shingles = np.concatenate(list(sets.values()))
-                yield deal(shingles, n_parts, {"shingle": shingles, "set_id": np.repeat(np.array(list(sets)), n),
-                                               "n": np.repeat(n, n)})
+                yield deal(shingles, n_parts, {"shingle": shingles & np.uint64((1 << KEPT_BITS) - 1),
+                                               "set_id": np.repeat(np.array(list(sets)), n), "n": np.repeat(n, n)})
 
     def keep_shared(got: Arrays) -> Iterator[pa.RecordBatch]:
         order = np.argsort(got["shingle"])
@@ -94,16 +96,18 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         may_link = stop - start >= _needed(n[start].astype(np.int64), percent)
         start, stop = start[may_link], stop[may_link]
         own = [shingle[a:b] for a, b in zip(start, stop)]
-        spread = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=RANGES).tolist() for s in own]
+        sets = np.r_[0, np.cumsum(got["sets"][order], dtype=np.int64)]
+        common = (sets[stop] - sets[start]) / n[start]
+        spread = [np.bincount((s >> np.uint64(KEPT_BITS - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS).tolist() for s in own]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(set_id[start]), pa.array(n[start]), pa.array([s.tobytes() for s in own], pa.binary()),
-             pa.array(spread, pa.list_(pa.int32()))], names=["set_id", "n", "shingles", "spread"])
+            [pa.array(set_id[start]), pa.array(n[start]), pa.array(common), pa.array([s.tobytes() for s in own], pa.binary()),
+             pa.array(spread, pa.list_(pa.int32()))], names=["set_id", "n", "common", "shingles", "spread"])
 
     types = {"shingle": np.uint64, "set_id": np.int64, "n": np.int32}
     counted = exchange(docs.select(F.col("text").cast("string")), send, types, n_parts, keep_shared,
                        "part int, shingle binary, set_id binary, n binary, sets binary")
     return exchange(counted, lambda batch: iter([batch]), types | {"sets": np.int32}, n_parts, order_sets,
-                    "set_id long, n int, shingles binary, spread array<int>")
+                    "set_id long, n int, common double, shingles binary, spread array<int>")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -118,9 +122,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(alone, size)
             yield pa.RecordBatch.from_pydict({
                 "shingle": np.concatenate([s[:k] for s, k in zip(shingles, size)] or [np.zeros(0, np.int64)]),
-                "set_id": np.repeat(set_id, size), "n": np.repeat(n, size).astype(np.int32), "place": place.astype(np.int32)})
+                "set_id": np.repeat(set_id, size), "n": np.repeat(n, size).astype(np.int32), "place": place.astype(np.int32),
+                "common": np.repeat(batch.column("common").to_numpy(), size)})
 
-    return sets.mapInArrow(cut, "shingle long, set_id long, n int, place int")
+    return sets.mapInArrow(cut, "shingle long, set_id long, n int, place int, common double")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,40 +151,50 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _with_components(prefixes: DataFrame, links: DataFrame) -> DataFrame:
+    """Prefixes that sets of several components share, each with its set's component."""
+    found = connected_components(links).toDF("set_id", "component")
+    placed = prefixes.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(several.where("low < high").select("shingle"), "shingle")
+
+
+def _pairs_with_center(prefixes: DataFrame, center: Column) -> DataFrame:
+    """Each set with the one that has the highest ``center`` among those that share a prefix shingle."""
+    best = prefixes.groupBy("shingle").agg(F.max_by(F.struct("set_id", "n", "place"), center).alias("c"),
+                                           F.count("*").alias("sets")).where("sets > 1")
+    return prefixes.join(best, "shingle").select(
+        F.col("c.set_id").alias("a"), F.col("set_id").alias("b"), F.col("c.n").alias("n_a"), F.col("n").alias("n_b"),
+        F.col("c.place").alias("place_a"), F.col("place").alias("place_b"))
+
+
 def similar_set_components(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(node, component)`` of the sets that have links.
 
-    Sets with a common rare shingle are first compared with one of them. What is
-    then connected needs no more comparing; all other pairs with a common rare
-    shingle are compared too, so no link between components is missed.
+    Sets with a common rare shingle are first compared with the one among them
+    whose shingles are the most common, which copies of one text have as their
+    middle, then with another. What is then connected needs no more comparing; all
+    other pairs with a common rare shingle are compared too, so no link between
+    components is missed.
     """
     spark = sets.sparkSession
-    folder = new_run_folder(spark, "sets")
-    sets.write.parquet(folder)
-    sets = spark.read.parquet(folder)
-    prefixes = _prefixes(sets, percent)
-    center = prefixes.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "place")).alias("c"), F.count("*").alias("sets"))
-    near = (prefixes.join(center.where("sets > 1"), "shingle")
-            .select(F.col("c.set_id").alias("a"), F.col("set_id").alias("b"), F.col("c.n").alias("n_a"),
-                    F.col("n").alias("n_b"), F.col("c.place").alias("place_a"), F.col("place").alias("place_b")))
-    folder = new_run_folder(spark, "first-links")
-    _links(near, sets, percent).write.parquet(folder)
-    links = spark.read.parquet(folder)
-    joined = connected_components(links)
-    left = (prefixes.join(joined.toDF("set_id", "component"), "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")))
-    open_ = left.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = left.join(open_.select("shingle"), "shingle")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        folder = new_run_folder(spark, name)
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    sets = stored(sets, "sets")
+    prefixes = stored(_prefixes(sets, percent), "prefixes")
+    links = stored(_links(_pairs_with_center(prefixes, F.struct("common", "set_id")), sets, percent), "links")
+    left = stored(_with_components(prefixes, links), "open-prefixes")
+    links = links.union(stored(_links(_pairs_with_center(left, F.xxhash64("set_id")), sets, percent), "links"))
+    left = stored(_with_components(left.drop("component"), links), "open-prefixes")
     x, y = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "place", "component"))) for s in "ab")
     rest = (x.join(y, "shingle").where("component_a < component_b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
             .withColumnsRenamed({"set_id_a": "a", "set_id_b": "b"}).drop("shingle", "component_a", "component_b"))
-    swapped = rest.where("a > b").select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a"),
-                                         F.col("n_a").alias("n_b"), F.col("place_b").alias("place_a"),
-                                         F.col("place_a").alias("place_b"))
-    rest = rest.where("a < b").unionByName(swapped)
-    folder = new_run_folder(spark, "other-links")
-    _links(rest, sets, percent).write.parquet(folder)
-    return connected_components(links.union(spark.read.parquet(folder)))
+    return connected_components(links.union(stored(_links(rest, sets, percent), "links")))
 
 
 def group_similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
