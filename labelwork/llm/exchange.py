@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PARTS_PER_PARTITION = 2
+PARTS_PER_PARTITION = 4
 FILTER_BITS = 23
 Arrays = dict[str, np.ndarray]
 

@@ -23,7 +23,7 @@ from labelwork.llm.word_hashes import hash_windows, hash_words, mix
 from labelwork.session import new_run_folder
 
 WINDOW = 13
-AUTOMATON_CHARS = 3_000_000  # characters of passages compiled at a time (about 200 MB)
+AUTOMATON_CHARS = 1_000_000  # characters of passages compiled at a time (about 70 MB)
 CLEANED = "struct<n_words: long, n_removed: long, kept_text: string>"
 
 
