@@ -63,7 +63,7 @@ def band_hashes(lines: list[str]) -> np.ndarray:
         for band in range(BANDS):
             own = np.zeros(end - at, np.uint64)
             for factor in factors[band * ROWS:(band + 1) * ROWS]:
-                own = own * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(value * factor ^ (factor >> 7), start)
+                own = own * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(value * factor, start)
             out[at:end, band] = mix(own + np.uint64(band))
         at = end
     return out
