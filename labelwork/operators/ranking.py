@@ -110,7 +110,7 @@ def sorted_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
     spark = df.sparkSession
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_run_folder(spark, "sorted-ids")
-    df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).write.parquet(folder)
+    df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).write.option("maxRecordsPerFile", 0).parquet(folder)
     rows = spark.read.parquet(folder)
     tagged = rows.select("*", F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
                          .cast("int").alias("_part"), F.col("_metadata.row_index").alias("_pos"))

@@ -40,9 +40,9 @@ def largest_remainder(df: DataFrame, group_cols: Sequence[str], class_col: str,
     g = Window.partitionBy(*group_cols)
     w, total = F.col(weight_col).cast("long"), F.col(total_col).cast("long")
     out = (df.withColumn("_W", F.sum(w).over(g))
-           .withColumn("_num", total * w)
-           .withColumn("_base", F.when(F.col("_W") > 0, F.floor(F.col("_num") / F.col("_W"))).otherwise(F.lit(0)).cast("long"))
-           .withColumn("_rem", F.col("_num") - F.col("_base") * F.col("_W"))
+           .withColumn("_num", total.cast("decimal(19,0)") * w.cast("decimal(19,0)"))
+           .withColumn("_base", F.when(F.col("_W") > 0, F.expr("_num div _W")).otherwise(F.lit(0)).cast("long"))
+           .withColumn("_rem", F.when(F.col("_W") > 0, F.col("_num") % F.col("_W")).otherwise(F.lit(0)))
            .withColumn("_deficit", total - F.sum("_base").over(g)))
     order = Window.partitionBy(*group_cols).orderBy(F.col("_rem").desc(), F.col(class_col).asc())
     return (out.withColumn(out_col, F.col("_base") + F.when(F.row_number().over(order) <= F.col("_deficit"), 1).otherwise(0))
