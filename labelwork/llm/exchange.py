@@ -23,6 +23,11 @@ def count_parts(spark: SparkSession) -> int:
     return PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def count_few_parts(spark: SparkSession) -> int:
+    """Parts for what a first exchange has left over, which is little: each of its tasks sends a row to each part."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def part_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwork.llm.exchange import Arrays, count_parts, deal, exchange, may_be_in, part_of
+from labelwork.llm.exchange import Arrays, count_few_parts, count_parts, deal, exchange, may_be_in, part_of
 from labelwork.llm.word_hashes import hash_windows, hash_words, mix
 from labelwork.session import new_run_folder
 
@@ -33,7 +33,7 @@ def _shard_of(doc_id: np.ndarray, n_parts: int) -> np.ndarray:
 
 def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, shard, source, start, n_words)``: passages of ``doc_id`` that a smaller ``source`` has at ``start``."""
-    n_parts = count_parts(docs.sparkSession)
+    n_parts, few_parts = count_parts(docs.sparkSession), count_few_parts(docs.sparkSession)
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for i in range(0, batch.num_rows, 1000):
@@ -58,7 +58,7 @@ def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
         first = np.repeat(first, np.diff(np.r_[first, len(hashes)]))
         later = doc_id > doc_id[first]
-        yield deal(mix(doc_id[later].view(np.uint64)), n_parts, {
+        yield deal(mix(doc_id[later].view(np.uint64)), few_parts, {
             "doc_id": doc_id[later], "place": place[later], "source": doc_id[first][later], "start": place[first][later]})
 
     def join_windows(got: Arrays) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     later = exchange(docs.where("doc_id is not null and text is not null").select("doc_id", "text"), send,
                      {"hash": np.uint64} | types, n_parts, keep_later,
                      "part int, doc_id binary, place binary, source binary, start binary")
-    return exchange(later, lambda batch: iter([batch]), types | {"source": np.int64, "start": np.int32}, n_parts,
+    return exchange(later, lambda batch: iter([batch]), types | {"source": np.int64, "start": np.int32}, few_parts,
                     join_windows, "doc_id long, shard int, source long, start int, n_words int")
 
 
