@@ -3,8 +3,9 @@
 Two documents link when the Jaccard similarity of their sets of five-word
 shingles is 0.75 or more. Equal sets are one set from the start. Shingles are
 ordered from rare to common; sets that link share one of their rarest, so only
-those prefixes are joined. Length, place and distribution of the shingles rule
-out most pairs before the sets themselves are compared, once for each pair.
+those prefixes are joined. Lengths, places in that order and a small summary of each
+set rule out most pairs before the sets themselves are compared, once for each
+pair.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from labelwork.session import new_run_folder
 
 SHINGLE = 5
 PERCENT = 75
-RANGE_BITS = 4
+# Longs that summarize a set: one bit for each of their places, on where an odd number of its shingles fall.
+PARITY_LONGS = 8
 # Enough to tell the shingles of two documents apart; a chance match elsewhere only costs a comparison.
 KEPT_BITS = 48
 
@@ -52,6 +54,12 @@ def describe_sets(text: Column, size: int = SHINGLE) -> Column:
     return describe(text)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say where an odd number of the shingles fall; each shingle that only one of two sets has changes one bit."""
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _needed(n: np.ndarray | int, percent: int):
     """Shingles that a set of ``n`` must share with any set it links to."""
     return -(-percent * n // 100)
@@ -98,16 +106,16 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         own = [shingle[a:b] for a, b in zip(start, stop)]
         sets = np.r_[0, np.cumsum(got["sets"][order], dtype=np.int64)]
         common = (sets[stop] - sets[start]) / n[start]
-        spread = [np.bincount((s >> np.uint64(KEPT_BITS - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS).tolist() for s in own]
         yield pa.RecordBatch.from_arrays(
             [pa.array(set_id[start]), pa.array(n[start]), pa.array(common), pa.array([s.tobytes() for s in own], pa.binary()),
-             pa.array(spread, pa.list_(pa.int32()))], names=["set_id", "n", "common", "shingles", "spread"])
+             pa.array((stop - start).astype(np.int32)), pa.array([_parity(s) for s in own], pa.list_(pa.int64()))],
+            names=["set_id", "n", "common", "shingles", "shared", "parity"])
 
     types = {"shingle": np.uint64, "set_id": np.int64, "n": np.int32}
     counted = exchange(docs.select(F.col("text").cast("string")), send, types, n_parts, keep_shared,
                        "part int, shingle binary, set_id binary, n binary, sets binary")
     return exchange(counted, lambda batch: iter([batch]), types | {"sets": np.int32}, few_parts, order_sets,
-                    "set_id long, n int, common double, shingles binary, spread array<int>")
+                    "set_id long, n int, common double, shingles binary, shared int, parity array<long>")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -128,17 +136,30 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(cut, "shingle long, set_id long, n int, place int, common double")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` of these sizes can be similar enough, judged by the places of a shingle they share."""
+    after = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (after >= _needed_of_both(percent))
+
+
+def _needed_of_both(percent: int) -> Column:
+    return F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent)).cast("int")
+
+
+def _may_share(needed: Column) -> Column:
+    """False if the summaries show that ``a`` and ``b`` share fewer than ``needed`` shingles."""
+    different = [F.bit_count(F.get("parity_a", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_LONGS)]
+    return F.col("shared_a") + F.col("shared_b") - sum(different[1:], different[0]) >= 2 * needed
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b, n_a, n_b, place_a, place_b)`` whose sets are similar enough, each compared once."""
-    first = F.min(F.struct("place_a", "place_b", "n_a", "n_b")).alias("f")
-    needed = F.ceil(F.lit(percent) * (F.col("f.n_a") + F.col("f.n_b")) / (100 + percent))
-    after = F.least(F.col("f.n_a") - F.col("f.place_a"), F.col("f.n_b") - F.col("f.place_b"))
-    pairs = (pairs.where("a != b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .groupBy("a", "b").agg(first).where(after >= needed).select("a", "b", needed.cast("int").alias("needed")))
-    spread = sets.select("set_id", "spread")
-    common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    pairs = (pairs.join(spread.toDF("a", "spread_a"), "a").join(spread.toDF("b", "spread_b"), "b")
-             .where(common >= F.col("needed")).select("a", "b", "needed"))
+    pairs = (pairs.where("a != b").where(_may_link(percent)).groupBy("a", "b")
+             .agg(F.first(_needed_of_both(percent)).alias("needed")))
+    summaries = sets.select("set_id", "shared", "parity")
+    for end in "ab":
+        pairs = pairs.join(summaries.toDF(end, f"shared_{end}", f"parity_{end}"), end)
+    pairs = pairs.where(_may_share(F.col("needed"))).select("a", "b", "needed")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,10 +211,11 @@ def similar_set_components(sets: DataFrame, percent: int = PERCENT) -> DataFrame
     left = stored(_with_components(prefixes, links), "open-prefixes")
     links = links.union(stored(_links(_pairs_with_center(left, F.xxhash64("set_id")), sets, percent), "links"))
     left = stored(_with_components(left.drop("component"), links), "open-prefixes")
-    x, y = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "place", "component"))) for s in "ab")
-    rest = (x.join(y, "shingle").where("component_a < component_b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .withColumnsRenamed({"set_id_a": "a", "set_id_b": "b"}).drop("shingle", "component_a", "component_b"))
+    left = left.join(sets.select("set_id", "shared", "parity"), "set_id")
+    x, y = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in left.columns if c != "shingle")) for s in "ab")
+    rest = (x.join(y, "shingle").where("component_a < component_b").where(_may_link(percent))
+            .where(_may_share(_needed_of_both(percent)))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b", "place_a", "place_b"))
     return connected_components(links.union(stored(_links(rest, sets, percent), "links")))
 
 
