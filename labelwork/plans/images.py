@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelwork.functions.paths import base_name
 from labelwork.operators.images import (
-    decode_image_headers, encode_image_payloads, images_to_tensors, tensor_summary, write_tensors,
+    describe_images, encode_image_payloads, images_to_tensors, outer_bytes, tensor_summary, write_tensors,
 )
 from labelwork.operators.manifest import BIN_COUNT_LABELS, manifest_pairs, with_object_keys, with_target_paths
 from labelwork.operators.ranking import sorted_ids
@@ -124,9 +125,31 @@ def attach_image_objects(spark: SparkSession, root: str) -> DataFrame:
                          .alias("status"))
 
 
+def write_objects(objects: DataFrame, folder: str, by: str = "object_key") -> DataFrame:
+    """Write every object that has bytes to ``folder``, named by a hash of ``by`` and the content.
+
+    Returns ``objects`` with each file's name as ``target_path``, read in place:
+    no content is shuffled. Files are spread over 256 folders.
+    """
+    name = F.sha2(F.concat(F.coalesce(F.col(by), F.lit("")).cast("binary"), F.unhex(F.md5("content"))), 256)
+    named = objects.withColumn("target_path", F.concat(F.substring(name, 1, 2), F.lit("/"), name, F.lit(".img")))
+    (write_image_folder(named.where(F.length("content") > 0), f"{folder}/files")
+     .write.parquet(f"{folder}/written"))
+    return named
+
+
 def decode_image_objects(spark: SparkSession, root: str) -> DataFrame:
     """Size and channels of every stored object; broken ones quarantined with a reason."""
-    return decode_image_headers(_objects(spark, root))
+    folder = new_run_folder(spark, "decode-images")
+    return decode_objects(spark, _objects(spark, root), folder)
+
+
+def decode_objects(spark: SparkSession, objects: DataFrame, folder: str) -> DataFrame:
+    """Decode each object with Spark's image reader and describe it."""
+    named = write_objects(objects, folder).select("object_key", base_name("target_path").alias("name"), *outer_bytes())
+    found = decode_images(spark, f"{folder}/files").select(
+        base_name("image.origin").alias("name"), "image.width", "image.height", F.col("image.nChannels").alias("channels"))
+    return describe_images(named.join(found.dropDuplicates(["name"]), "name", "left"))
 
 
 def image_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -152,27 +175,17 @@ def list_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_image_folder(spark, folder).select("split", "class_name", "file_name", "size_bytes")
 
 
-def _decodable_folder(spark: SparkSession, root: str, name: str) -> str:
-    """Write every complete stored image to a folder Spark's image source can decode."""
-    folder = new_run_folder(spark, name)
-    objects = _objects(spark, root)
-    good = decode_image_headers(objects).where("ok").select("object_key")
-    rows = (objects.join(good, "object_key", "left_semi")
-            .select(F.regexp_replace("object_key", "[^A-Za-z0-9._-]", "_").alias("target_path"), "content"))
-    write_image_folder(rows, folder).write.mode("overwrite").parquet(f"{folder}-written")
-    return folder
-
-
 def preprocess_images(spark: SparkSession, root: str, preset: str = "center") -> DataFrame:
-    """Evaluation tensors of every complete stored image by a named preset.
+    """Evaluation tensors of every stored image by a named preset; null for objects that do not decode.
 
     Tensors (3x224x224 floats each) are written once as Parquet next to the
     run; the returned table summarizes each written tensor.
     """
-    folder = _decodable_folder(spark, root, "preprocess-images")
-    tensors = images_to_tensors(decode_images(spark, folder), preset, epochs=1)
-    write_tensors(tensors, f"{folder}-tensors")
-    return tensor_summary(spark.read.parquet(f"{folder}-tensors"))
+    folder = new_run_folder(spark, "preprocess-images")
+    write_objects(_objects(spark, root), folder)
+    tensors = images_to_tensors(decode_images(spark, f"{folder}/files"), preset, epochs=1)
+    write_tensors(tensors, f"{folder}/tensors")
+    return tensor_summary(spark.read.parquet(f"{folder}/tensors"))
 
 
 def augment_images(spark: SparkSession, root: str, preset: str = "advanced", epochs: int = 2,
@@ -181,9 +194,8 @@ def augment_images(spark: SparkSession, root: str, preset: str = "advanced", epo
     out = new_run_folder(spark, "augment-images")
     prepared = prepare_manifest(manifest_pairs(read_table(spark, root, "manifest_lists")), seed)
     train = prepared.where(F.col("ds_type") == "train").select("s3_path", "target_path")
-    headers = decode_image_headers(_objects(spark, root)).where("ok").select(F.col("object_key").alias("s3_path"))
-    objects = _objects(spark, root).select(F.col("object_key").alias("s3_path"), "content")
-    rows = (train.join(headers, "s3_path", "left_semi").join(objects, "s3_path")
+    objects = _objects(spark, root).where(F.length("content") > 0).select(F.col("object_key").alias("s3_path"), "content")
+    rows = (train.join(objects, "s3_path")
             .select("target_path", "content").dropDuplicates(["target_path"]))
     folder = f"{out}/images"
     write_image_folder(rows, folder).write.mode("overwrite").parquet(f"{out}/written")

@@ -7,7 +7,8 @@ import zlib
 from pyspark.sql import functions as F
 
 from labelwork.functions.paths import rewrite_object_path
-from labelwork.operators.images import apply_preset, decode_image_headers, encode_image_payloads
+from labelwork.operators.images import _resize, _turn_hue, apply_preset, encode_image_payloads
+from labelwork.plans.images import decode_objects
 from labelwork.sources.images import read_image_folder, write_image_folder
 
 
@@ -22,12 +23,27 @@ def png(width, height, color_type, channels):
             + chunk(b"IEND", b""))
 
 
-def test_headers(spark):
-    good = png(8, 6, 2, 3)
-    rows = [("rgb.jpg", good), ("grey.png", png(8, 8, 0, 1)), ("alpha", png(8, 8, 6, 4)),
-            ("cut.jpg", good[:-20]), ("text.jpg", b"not an image: upload"), ("empty.jpg", b"")]
+def jpeg(spark, width, height):
+    """A black JPEG made up for the test."""
+    jvm = spark.sparkContext._jvm
+    out = jvm.java.io.ByteArrayOutputStream()
+    jvm.javax.imageio.ImageIO.write(jvm.java.awt.image.BufferedImage(width, height, 1), "jpg", out)
+    return bytes(out.toByteArray())
+
+
+def test_decoded_objects(spark, tmp_path):
+    good, photo = png(8, 6, 2, 3), jpeg(spark, 40, 30)
+    rows = [("rgb.jpg", good), ("grey.png", png(8, 8, 0, 1)), ("alpha", png(8, 8, 6, 4)), ("grey alpha", png(8, 8, 4, 2)),
+            ("photo.png", photo), ("cut photo", photo[:-30]), ("start", good[:20]), ("zeroed", good[:41] + bytes(len(good) - 53) + good[-12:]),
+            ("null", None), ("cut.jpg", good[:-20]), ("text.jpg", b"not an image: upload"), ("empty.jpg", b"")]
     df = spark.createDataFrame(rows, "object_key string, content binary")
-    got = {r["object_key"]: tuple(r)[1:] for r in decode_image_headers(df).collect()}
+    got = {r["object_key"]: tuple(r)[1:] for r in decode_objects(spark, df, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    assert got["grey alpha"] == (8, 8, 4, True, None)
+    assert got["photo.png"] == (40, 30, 3, True, None)
+    assert got["cut photo"] == got["start"] == (None, None, None, False, "truncated")
+    assert got["zeroed"] == (None, None, None, False, "not_image")
+    assert got["null"] == (None, None, None, False, "empty")
     assert got["rgb.jpg"] == (8, 6, 3, True, None)
     assert got["grey.png"] == (8, 8, 1, True, None)
     assert got["alpha"] == (8, 8, 4, True, None)
@@ -69,3 +85,16 @@ def test_presets_shapes():
         assert t.shape == (3, 224, 224) and np.isfinite(t).all()
     sq = apply_preset(img, "squash")
     assert sq.min() >= 0 and sq.max() <= 1
+
+
+def test_shrinking_reads_every_pixel_and_hue_turns():
+    import numpy as np
+    img = np.zeros((64, 96, 3), np.float32)
+    base = _resize(img, 8, 8)
+    for y, x in ((0, 0), (13, 50), (63, 95)):
+        one = img.copy()
+        one[y, x] = 1
+        assert (_resize(one, 8, 8) - base).sum() > 0
+    assert np.allclose(_resize(img + 0.3, 8, 8), 0.3, atol=1e-5)
+    red, grey = np.array([[[1, 0, 0]]], np.float32), np.full((1, 1, 3), 0.4, np.float32)
+    assert np.allclose(_turn_hue(red, 1 / 3), [[[0, 1, 0]]], atol=1e-5) and np.allclose(_turn_hue(grey, 0.2), grey, atol=1e-5)
