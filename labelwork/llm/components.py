@@ -8,6 +8,7 @@ component hang on its smallest one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,13 @@ def union_find(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[own], nodes[root[own]]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges``, which holds two long columns.
 
     A component is named by its smallest node. Repeated edges, loops and both
-    directions of an edge are fine; edges with a null end are ignored.
+    directions of an edge are fine; edges with a null end are ignored. With
+    ``rounds`` the search ends after so many: nodes of one name are still
+    connected, but a component with long chains may have several names.
     """
     spark = edges.sparkSession
     edges = edges.toDF("a", "b").where("a is not null and b is not null")
@@ -53,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = edges.mapInArrow(join_own, "a long, b long")
     state = None
-    while True:
+    for done in count(1):
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -64,6 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         folder = new_run_folder(spark, "links")
         small.select("e.*").where("a != b").distinct().write.parquet(folder)
         links = spark.read.parquet(folder)
+        if done == rounds:
+            links = links.groupBy("a").agg(F.min("b"))
+            break
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

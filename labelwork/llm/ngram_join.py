@@ -173,8 +173,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_components(prefixes: DataFrame, links: DataFrame) -> DataFrame:
-    """Prefixes that sets of several components share, each with its set's component."""
-    found = connected_components(links).toDF("set_id", "component")
+    """Prefixes that sets of several components share, each with its set's component, as far as two rounds find them."""
+    found = connected_components(links, rounds=2).toDF("set_id", "component")
     placed = prefixes.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(several.where("low < high").select("shingle"), "shingle")
