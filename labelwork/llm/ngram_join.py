@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwork.llm.components import connected_components
-from labelwork.llm.exchange import Arrays, count_few_parts, count_parts, deal, exchange
+from labelwork.llm.exchange import Arrays, count_few_parts, deal, exchange
 from labelwork.llm.word_hashes import hash_windows, hash_words, mix
 from labelwork.session import new_run_folder
 
@@ -70,7 +70,7 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
 
     A set is left out when too few of its shingles occur elsewhere.
     """
-    n_parts, few_parts = count_parts(docs.sparkSession), count_few_parts(docs.sparkSession)
+    n_parts = count_few_parts(docs.sparkSession)
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for i in range(0, batch.num_rows, 1000):
@@ -93,7 +93,7 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         shingle, set_id, n = shingle[new], set_id[new], n[new]
         _, place, sets = np.unique(shingle, return_inverse=True, return_counts=True)
         shared = sets[place] > 1
-        yield deal(mix(set_id[shared].view(np.uint64)), few_parts, {
+        yield deal(mix(set_id[shared].view(np.uint64)), n_parts, {
             "shingle": shingle[shared], "set_id": set_id[shared], "n": n[shared], "sets": sets[place][shared].astype(np.int32)})
 
     def order_sets(got: Arrays) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,7 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     types = {"shingle": np.uint64, "set_id": np.int64, "n": np.int32}
     counted = exchange(docs.select(F.col("text").cast("string")), send, types, n_parts, keep_shared,
                        "part int, shingle binary, set_id binary, n binary, sets binary")
-    return exchange(counted, lambda batch: iter([batch]), types | {"sets": np.int32}, few_parts, order_sets,
+    return exchange(counted, lambda batch: iter([batch]), types | {"sets": np.int32}, n_parts, order_sets,
                     "set_id long, n int, common double, shingles binary, shared int, parity array<long>")
 
 
