@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwork.llm.components import connected_components
-from labelwork.llm.exchange import Arrays, count_few_parts, deal, exchange
+from labelwork.llm.exchange import Arrays, count_few_parts, deal, exchange, may_be_in
 from labelwork.llm.word_hashes import hash_windows, hash_words, mix
 from labelwork.session import new_run_folder
 
@@ -152,6 +152,12 @@ def _may_share(needed: Column) -> Column:
     return F.col("shared_a") + F.col("shared_b") - sum(different[1:], different[0]) >= 2 * needed
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b, n_a, n_b, place_a, place_b)`` whose sets are similar enough, each compared once."""
     pairs = (pairs.where("a != b").where(_may_link(percent)).groupBy("a", "b")
@@ -159,7 +165,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     summaries = sets.select("set_id", "shared", "parity")
     for end in "ab":
         pairs = pairs.join(summaries.toDF(end, f"shared_{end}", f"parity_{end}"), end)
-    pairs = pairs.where(_may_share(F.col("needed"))).select("a", "b", "needed")
+    pairs = _stored(pairs.where(_may_share(F.col("needed"))).select("a", "b", "needed"), "pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +173,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     for x, y, n in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "needed")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    own = sets.select("set_id", "shingles")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    own = sets.select("set_id", "shingles").where(may_be_in(F.col("set_id"), ends))
     return (pairs.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select("a", "b", "needed", "x", "y")
             .mapInArrow(compare, "a long, b long"))
 
@@ -198,25 +205,18 @@ def similar_set_components(sets: DataFrame, percent: int = PERCENT) -> DataFrame
     other pairs with a common rare shingle are compared too, so no link between
     components is missed.
     """
-    spark = sets.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        folder = new_run_folder(spark, name)
-        df.write.parquet(folder)
-        return spark.read.parquet(folder)
-
-    sets = stored(sets, "sets")
-    prefixes = stored(_prefixes(sets, percent), "prefixes")
-    links = stored(_links(_pairs_with_center(prefixes, F.struct("common", "set_id")), sets, percent), "links")
-    left = stored(_with_components(prefixes, links), "open-prefixes")
-    links = links.union(stored(_links(_pairs_with_center(left, F.xxhash64("set_id")), sets, percent), "links"))
-    left = stored(_with_components(left.drop("component"), links), "open-prefixes")
+    sets = _stored(sets, "sets")
+    prefixes = _stored(_prefixes(sets, percent), "prefixes")
+    links = _stored(_links(_pairs_with_center(prefixes, F.struct("common", "set_id")), sets, percent), "links")
+    left = _stored(_with_components(prefixes, links), "open-prefixes")
+    links = links.union(_stored(_links(_pairs_with_center(left, F.xxhash64("set_id")), sets, percent), "links"))
+    left = _stored(_with_components(left.drop("component"), links), "open-prefixes")
     left = left.join(sets.select("set_id", "shared", "parity"), "set_id")
     x, y = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in left.columns if c != "shingle")) for s in "ab")
     rest = (x.join(y, "shingle").where("component_a < component_b").where(_may_link(percent))
             .where(_may_share(_needed_of_both(percent)))
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b", "place_a", "place_b"))
-    return connected_components(links.union(stored(_links(rest, sets, percent), "links")))
+    return connected_components(links.union(_stored(_links(rest, sets, percent), "links")))
 
 
 def group_similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
