@@ -2,8 +2,9 @@
 
 MinHash signatures over character shingles are cut into bands; lines that agree
 in a band are candidates, and their shingle sets are then compared exactly.
-Linked lines form components across the whole corpus, of which the line in the
-smallest document stays.
+Where many lines agree, each is first compared with two of them; then all pairs
+that this left unconnected are compared too. Linked lines form components across
+the whole corpus, of which the line in the smallest document stays.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from labelwork.llm.components import connected_components
 from labelwork.llm.exchange import Arrays, count_parts, deal, exchange, may_be_in
+from labelwork.llm.ngram_join import may_share, parity
 from labelwork.llm.word_hashes import mix
 from labelwork.session import new_run_folder
 
@@ -26,6 +28,7 @@ SIMILARITY = 0.8
 MIN_CHARS = 32  # shorter lines, such as headings, are left alone
 BANDS, ROWS = 20, 6  # finds 99.8 % of pairs at a similarity of 0.8, and next to none below 0.3
 CHUNK_CHARS = 50_000
+BLOCK_LINES = 2_000  # of one band value, that a task compares with as many others
 
 
 def _long_lines(text: str | None, min_chars: int) -> Iterator[tuple[int, str]]:
@@ -70,10 +73,12 @@ def band_hashes(lines: list[str]) -> np.ndarray:
 
 
 def candidate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Pairs ``(a, b)`` of ids of different lines that agree in a band.
+    """Ids of different lines that agree in a band, as rows ``(band, a, b)``.
 
-    All lines of a band's value are tied to the first and to their neighbour, so a
-    value that many lines share costs two pairs a line.
+    Rows without a ``band`` are pairs: all lines of a band's value are tied to the
+    first and to their neighbour. That leaves pairs out where four or more lines
+    share a value; each of those lines also has a row with the value as ``band``,
+    its id as ``a`` and no ``b``.
     """
     n_parts = count_parts(docs.sparkSession)
 
@@ -96,24 +101,31 @@ def candidate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         new = np.r_[True, (band[1:] != band[:-1]) | (line[1:] != line[:-1])][:len(band)]
         band, line = band[new], line[new]
         first = np.flatnonzero(np.r_[True, band[1:] != band[:-1]][:len(band)])
-        first = np.repeat(first, np.diff(np.r_[first, len(band)]))
+        n = np.diff(np.r_[first, len(band)])
+        crowded = np.repeat(n > 3, n)
+        first = np.repeat(first, n)
         later = np.flatnonzero(np.arange(len(band)) > first)
         pairs = np.unique(np.c_[np.r_[line[first[later]], line[later - 1]], np.r_[line[later], line[later]]], axis=0)
-        yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+        yield pa.RecordBatch.from_pydict({"band": pa.nulls(len(pairs), pa.int64()), "a": pairs[:, 0], "b": pairs[:, 1]})
+        band, line = band[crowded].view(np.int64), line[crowded]
+        yield pa.RecordBatch.from_pydict({"band": band, "a": line, "b": pa.nulls(len(line), pa.int64())})
 
     return exchange(docs.select(F.col("text").cast("string")), send, {"band": np.uint64, "line": np.int64}, n_parts,
-                    pair, "a long, b long").distinct()
+                    pair, "band long, a long, b long").distinct()
 
 
 def _shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
 
 
-def similar_lines(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY,
-                  min_chars: int = MIN_CHARS) -> DataFrame:
-    """Those of the pairs whose lines are as similar as asked, compared in full."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
+
+def line_wordings(docs: DataFrame, wanted: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``(line, wording)`` of at least the lines whose ids are ``wanted``."""
     def wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
@@ -122,6 +134,12 @@ def similar_lines(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILAR
                 yield pa.RecordBatch.from_arrays([pa.array(list(lines), pa.int64()), pa.array(list(lines.values()), pa.string())],
                                                  names=["line", "wording"])
 
+    lines = docs.select(F.col("text").cast("string")).mapInArrow(wordings, "line long, wording string")
+    return lines.where(may_be_in(F.col("line"), wanted)).groupBy("line").agg(F.first("wording").alias("wording"))
+
+
+def similar_lines(lines: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of the pairs whose ``lines`` are as similar as asked, compared in full."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -131,19 +149,59 @@ def similar_lines(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILAR
                 keep.append(common >= similarity * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    lines = docs.select(F.col("text").cast("string")).mapInArrow(wordings, "line long, wording string")
-    lines = lines.where(may_be_in(F.col("line"), wanted)).groupBy("line").agg(F.first("wording").alias("wording"))
-    folder = new_run_folder(docs.sparkSession, "wordings")
-    lines.write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
     return (pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(compare, "a long, b long"))
 
 
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Size of each line's shingle set, and bits that rule out most lines that differ too much from it."""
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = []
+            for line in batch.column("wording").to_pylist():
+                points = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+                value = np.zeros(len(points) - SHINGLE + 1, np.uint64)
+                for i in range(SHINGLE):
+                    value = value * np.uint64(0x9E3779B97F4A7C15) + points[i:len(value) + i]
+                sets.append(np.unique(mix(value)))
+            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array([len(s) for s in sets], pa.int32()),
+                                              pa.array([parity(s) for s in sets], pa.list_(pa.int64()))],
+                                             names=["line", "shared", "parity"])
+
+    return lines.select("line", "wording").mapInArrow(summarize, "line long, shared int, parity array<long>")
+
+
+def unconnected_pairs(crowded: DataFrame, links: DataFrame, lines: DataFrame, similarity: float = SIMILARITY,
+                      block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Pairs that agree in a band of ``crowded``, are not connected by ``links`` and may be similar enough.
+
+    The lines of a band's value are dealt out to blocks, and each task compares two
+    blocks, however many lines share the value. Lines that agree in several bands
+    meet in each, but make a pair in one only.
+    """
+    found = connected_components(links, rounds=2).toDF("line", "component")
+    placed = crowded.join(found, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    several = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.ceil(F.count("*") / block_lines).cast("int").alias("blocks"))
+               .where("low < high").select("band", "blocks"))
+    left = _stored(placed.join(several, "band"), "open-bands")
+    bands = left.groupBy("line").agg(F.collect_set("band").alias("bands"))
+    summaries = _summaries(lines.join(bands.select("line"), "line", "left_semi"))
+    left = _stored(left.join(summaries, "line").join(bands, "line"), "open-lines")
+    own, each = F.pmod(F.xxhash64("line"), "blocks").cast("int"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    columns = ["line", "component", "shared", "parity", "bands"]
+    x = left.select("band", own.alias("i"), each.alias("j"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    y = left.select("band", each.alias("i"), own.alias("j"), *(F.col(c).alias(f"{c}_b") for c in columns))
+    sizes = F.col("shared_a") + F.col("shared_b")
+    needed = F.ceil(sizes * (similarity / (1 + similarity)) - 1e-6)
+    return (x.join(y, ["band", "i", "j"]).where("component_a < component_b")
+            .where(F.least("shared_a", "shared_b") >= F.greatest("shared_a", "shared_b") * similarity - 1e-6)
+            .where(may_share(needed)).where(F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+            .select(F.col("line_a").alias("a"), F.col("line_b").alias("b")))
+
+
 def _repeated_lines(docs: DataFrame, key: Column, similarity: float, min_chars: int) -> DataFrame:
     """``(doc, dropped)``: the numbers of the lines that go from each document."""
-    spark = docs.sparkSession
-
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(doc, doc_id, n, _line_id(line)) for doc, doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
@@ -152,20 +210,20 @@ def _repeated_lines(docs: DataFrame, key: Column, similarity: float, min_chars:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, types)],
                                              names=["doc", "doc_id", "number", "line"])
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        folder = new_run_folder(spark, name)
-        df.write.parquet(folder)
-        return spark.read.parquet(folder)
-
-    lines = stored(docs.select(key.alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                   .mapInArrow(number, "doc long, doc_id long, number int, line long"), "lines")
-    pairs = stored(candidate_lines(docs, min_chars), "candidates")
-    groups = connected_components(similar_lines(docs, pairs, similarity, min_chars)).toDF("line", "group")
+    lines = _stored(docs.select(key.alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+                    .mapInArrow(number, "doc long, doc_id long, number int, line long"), "lines")
+    found = _stored(candidate_lines(docs, min_chars), "candidates")
+    pairs = found.where("band is null").select("a", "b")
+    wordings = _stored(line_wordings(docs, pairs.select(F.explode(F.array("a", "b"))), min_chars), "wordings")
+    links = _stored(similar_lines(wordings, pairs, similarity), "similar-lines")
+    crowded = found.where("band is not null").select("band", F.col("a").alias("line"))
+    rest = _stored(unconnected_pairs(crowded, links, wordings, similarity), "unconnected")
+    groups = connected_components(links.union(similar_lines(wordings, rest, similarity))).toDF("line", "group")
     grouped = lines.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
     first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "doc", "number")).alias("first"), F.count("*").alias("n"))
     later = (grouped.join(first.where("n > 1"), "group")
              .where(~F.struct("doc_id", "doc", "number").eqNullSafe(F.col("first"))))
-    return stored(later.groupBy("doc").agg(F.collect_set("number").alias("dropped")), "dropped-lines")
+    return _stored(later.groupBy("doc").agg(F.collect_set("number").alias("dropped")), "dropped-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_chars: int = MIN_CHARS,

@@ -54,7 +54,7 @@ def describe_sets(text: Column, size: int = SHINGLE) -> Column:
     return describe(text)
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
+def parity(shingles: np.ndarray) -> np.ndarray:
     """Bits that say where an odd number of the shingles fall; each shingle that only one of two sets has changes one bit."""
     odd = np.bincount((shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -108,7 +108,7 @@ def rare_first_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         common = (sets[stop] - sets[start]) / n[start]
         yield pa.RecordBatch.from_arrays(
             [pa.array(set_id[start]), pa.array(n[start]), pa.array(common), pa.array([s.tobytes() for s in own], pa.binary()),
-             pa.array((stop - start).astype(np.int32)), pa.array([_parity(s) for s in own], pa.list_(pa.int64()))],
+             pa.array((stop - start).astype(np.int32)), pa.array([parity(s) for s in own], pa.list_(pa.int64()))],
             names=["set_id", "n", "common", "shingles", "shared", "parity"])
 
     types = {"shingle": np.uint64, "set_id": np.int64, "n": np.int32}
@@ -146,7 +146,7 @@ def _needed_of_both(percent: int) -> Column:
     return F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent)).cast("int")
 
 
-def _may_share(needed: Column) -> Column:
+def may_share(needed: Column) -> Column:
     """False if the summaries show that ``a`` and ``b`` share fewer than ``needed`` shingles."""
     different = [F.bit_count(F.get("parity_a", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_LONGS)]
     return F.col("shared_a") + F.col("shared_b") - sum(different[1:], different[0]) >= 2 * needed
@@ -165,7 +165,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     summaries = sets.select("set_id", "shared", "parity")
     for end in "ab":
         pairs = pairs.join(summaries.toDF(end, f"shared_{end}", f"parity_{end}"), end)
-    pairs = _stored(pairs.where(_may_share(F.col("needed"))).select("a", "b", "needed"), "pairs")
+    pairs = _stored(pairs.where(may_share(F.col("needed"))).select("a", "b", "needed"), "pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +214,7 @@ def similar_set_components(sets: DataFrame, percent: int = PERCENT) -> DataFrame
     left = left.join(sets.select("set_id", "shared", "parity"), "set_id")
     x, y = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in left.columns if c != "shingle")) for s in "ab")
     rest = (x.join(y, "shingle").where("component_a < component_b").where(_may_link(percent))
-            .where(_may_share(_needed_of_both(percent)))
+            .where(may_share(_needed_of_both(percent)))
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b", "place_a", "place_b"))
     return connected_components(links.union(_stored(_links(rest, sets, percent), "links")))
 
