@@ -21,8 +21,13 @@ from labelwork.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language; give the predicted one to those that name none."""
+    """Drop documents without text or letters; give the predicted language to those that name none.
+
+    If no document names a language, there is none to predict, and ``lang`` stays null.
+    """
     model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.label_languages(F.col("text"), model)["lang"])
     known = found.where(F.col("_found") != language_id.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)

@@ -25,6 +25,12 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in pieces.collect()} == {None, 1, 4, 6}
 
 
+def test_documents_stay_when_none_names_a_language(spark):
+    rows = [(1, "some clean words", None), (2, "чистый текст", None), (3, "12345 67890", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in cp.keep_known_languages(spark, docs, "").collect()) == rows[:2]
+
+
 def test_no_documents(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
