@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_TRAINING_DOCS = 20_000  # about so many labelled documents are learned from, chosen by a hash of their key
+MAX_TRAINING_DOCS = 20_000  # about so many labelled documents are learned from, chosen by a hash
+LEAST_DOCS = 2_000  # of each language, or all that it has
 SWITCH_PENALTY = 12.0  # in nats: about three or four telling words outweigh it
 TRIGRAM_BITS = 16
 UNKNOWN = "und"
@@ -130,16 +131,23 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
     return rows
 
 
-def learn_languages(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
+def learn_languages(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS, least_docs: int = LEAST_DOCS) -> LanguageModel:
     """Learn every ``lang`` of ``labelled`` from its ``text``.
 
-    Rows with a null text or language teach nothing. About ``max_docs`` rows are
-    read, chosen by a hash of ``doc_id``. The driver gets counts only: at most
-    65,536 trigrams and a few scripts for each language.
+    Rows without a language or a letter teach nothing. About ``max_docs`` rows are
+    read, chosen by a hash of ``doc_id`` and ``text``, and more of languages that
+    would have fewer than ``least_docs`` among them, so that rare ones are learned
+    from a table of any size. The driver gets counts only: at most 65,536 trigrams
+    and a few scripts for each language.
     """
-    rows = labelled.select("doc_id", F.col("text").cast("string"), "lang").where("text is not null and lang is not null")
-    share = min(1.0, max_docs / max(1, rows.select("doc_id").count()))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    rows = labelled.select(F.col("text").cast("string"), "lang", F.xxhash64("doc_id", "text").alias("hash"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.shiftrightunsigned("hash", 1) / float(1 << 63)  # even from 0 to 1
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("lowest")).collect()
+    total = sum(size.n for size in sizes)
+    limits = [(size.lang, max(max_docs / total, least_docs / size.n, size.lowest)) for size in sizes]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, limit double")
+    sample = rows.join(F.broadcast(limits), "lang").where(place <= F.col("limit")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,6 +47,13 @@ def test_labels_spans_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in out)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, SAMPLES["en"], "en") for i in range(5000)] + [(i, SAMPLES["ru"], "ru") for i in range(5000, 5003)]
+    rows += [(None, SAMPLES["es"], "es")] * 500
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 50, 5)
+    assert model.languages == ["en", "es", "ru"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.learn_languages(docs)
