@@ -3,8 +3,9 @@
 MinHash signatures over character shingles are cut into bands; lines that agree
 in a band are candidates, and their shingle sets are then compared exactly.
 Where many lines agree, each is first compared with two of them; then all pairs
-that this left unconnected are compared too. Linked lines form components across
-the whole corpus, of which the line in the smallest document stays.
+that this left unconnected are compared too. Lines too short for a shingle are linked
+when they are equal. Linked lines form components across the whole corpus, of
+which the line in the smallest document stays.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from labelwork.session import new_run_folder
 
 SHINGLE = 5
 SIMILARITY = 0.8
-MIN_CHARS = 32  # shorter lines, such as headings, are left alone
+MIN_CHARS = 1  # only blank lines are left alone
 BANDS, ROWS = 20, 6  # finds 99.8 % of pairs at a similarity of 0.8, and next to none below 0.3
 CHUNK_CHARS = 50_000
 BLOCK_LINES = 2_000  # of one band value, that a task compares with as many others
@@ -78,8 +79,9 @@ def candidate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     Rows without a ``band`` are pairs: all lines of a band's value are tied to the
     first and to their neighbour. That leaves pairs out where four or more lines
     share a value; each of those lines also has a row with the value as ``band``,
-    its id as ``a`` and no ``b``.
+    its id as ``a`` and no ``b``. Lines without a shingle have no band.
     """
+    min_chars = max(min_chars, SHINGLE)
     n_parts = count_parts(docs.sparkSession)
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def line_wordings(docs: DataFrame, wanted: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(line, wording)`` of at least the lines whose ids are ``wanted``."""
+    """``(line, wording)`` of at least the lines whose ids are ``wanted``, which have a shingle."""
+    min_chars = max(min_chars, SHINGLE)
+
     def wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
@@ -231,9 +235,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_cha
     """``docs`` without the lines that another line equals or nearly equals.
 
     Two lines are linked when their sets of five-character shingles, in lower case
-    and with single spaces, have a Jaccard similarity of ``similarity`` or more. Of
-    all that links connect, the line with the smallest ``doc_id``, then the first in
-    its text, stays. Lines of fewer than ``min_chars`` characters always stay. The
+    and with single spaces, have a Jaccard similarity of ``similarity`` or more;
+    lines of fewer than five characters are linked when equal. Of all that links
+    connect, the line with the smallest ``doc_id``, then the first in its text,
+    stays. Blank lines and those of fewer than ``min_chars`` characters always stay. The
     column ``dropped`` holds the numbers of the lines that went, from 0. All rows and
     other columns stay as they are; null and empty texts have nothing to drop. Rows
     with equal ``doc_id`` and text are the same document and keep the same lines.

@@ -5,10 +5,11 @@ def test_each_decision_takes_effect(spark, tmp_path):
     # Documents made up for the test.
     word = lambda kind, n: " ".join(f"{kind}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}x" for i in range(n))
     item = word("bench", 30)
-    near = word("near", 60)
+    near = word("near", 60).split()
+    in_lines = lambda words, n: "\n".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))
     rows = [(1, word("clean", 80), "en", "s", 1), (2, "12345 67890", "en", "s", 1), (3, None, "en", None, None),
             (4, f"{word('clean', 80)}\n{word('other', 40)}", "en", "s", 1), (5, item + " " + word("tail", 20), None, "s", 1),
-            (6, near.replace(" ", "\n"), None, "s", 1), (7, near.replace(" ", "\n") + "\nmore", "en", "s", 1),
+            (6, in_lines(near, 2), None, "s", 1), (7, in_lines(near, 3) + "\nmore", "en", "s", 1),
             (None, word("noid", 30), "en", "s", 1), (8, word("clean", 80), "en", "s", 1), (1, word("clean", 80), "en", "s", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
