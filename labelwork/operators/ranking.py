@@ -34,12 +34,18 @@ def hash_bucket_counts(bucketed: DataFrame, group_cols: Sequence[str]) -> DataFr
 
 def rank_in_buckets(bucketed: DataFrame, counts: DataFrame, group_cols: Sequence[str], hash_col: str,
                     tie_cols: Sequence[str], rank_col: str = "rank", bits: int = 12,
-                    n_groups_bound: int | None = None) -> DataFrame:
-    """Rank rows of :func:`with_hash_bucket` output from their bucket counts."""
+                    n_groups_bound: int | None = None, limits: DataFrame | None = None) -> DataFrame:
+    """Rank rows of :func:`with_hash_bucket` output from their bucket counts.
+
+    ``limits`` (the group columns and ``n_keep``) leaves out the buckets that start beyond a group's first
+    ``n_keep`` rows, before anything is shuffled or sorted.
+    """
     group_cols = list(group_cols)
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if limits is not None:
+        offsets = offsets.join(limits, group_cols).where(F.col("_offset") < F.col("n_keep")).drop("n_keep")
     bound = None if n_groups_bound is None else n_groups_bound * (1 << bits)
     joined = bucketed.join(broadcast_if_bounded(offsets, bound), on=[*group_cols, "_bucket"])
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(hash_col, *tie_cols)

@@ -81,14 +81,16 @@ def _assign(df: DataFrame, label_col: str, key_cols: Sequence[str], seed, purpos
 
     The rows are counted once per (class, hash bucket); class sizes are sums
     of those counts, so the input is read twice in all: once to count and
-    once to rank, and the count table is small.
+    once to rank, and the count table is small. Buckets beyond a class's quota
+    are dropped before the sort.
     """
     train_name, valid_name, test_name = names
     groups = [*by, label_col]
     hashed = with_hash_bucket(df.withColumn("_h", stable_hash(seed, purpose, *key_cols)), "_h")
     counts = hash_bucket_counts(hashed, groups)
     quotas = make_quotas(counts.groupBy(*groups).agg(F.sum("_n").alias("n")))
-    ranked = rank_in_buckets(hashed, counts, groups, "_h", key_cols, "_rank", n_groups_bound=n_classes_bound)
+    ranked = rank_in_buckets(hashed, counts, groups, "_h", key_cols, "_rank", n_groups_bound=n_classes_bound,
+                             limits=quotas.select(*groups, "n_keep"))
     joined = ranked.join(broadcast_if_bounded(quotas, n_classes_bound), on=groups)
     r = F.col("_rank")
     split = (F.when(r < F.col("n_test"), F.lit(test_name))

@@ -192,3 +192,18 @@ def select_model(scores: DataFrame, runs: DataFrame, tolerance: float = 0.02,
     return picked.select(*by, F.col("_pick.run_id").alias("run_id"),
                          F.col("_pick.valid_accuracy").alias("valid_accuracy"),
                          F.col("_pick.test_accuracy").alias("test_accuracy"), "n_close")
+
+
+def overfitting(history: DataFrame) -> DataFrame:
+    """Whether each run's validation loss has risen since its best epoch while its training loss fell.
+
+    Only epochs with both losses count; of equal ones the earlier epoch is the best. A run without such an epoch has no row.
+    """
+    loss = lambda split: F.max(F.when(F.col("split") == split, F.nanvl("loss", F.lit(None)))).alias(split)
+    both = history.groupBy("run_id", "epoch").agg(loss("train"), loss(VALIDATION)).where(f"train is not null and {VALIDATION} is not null")
+    ends = both.groupBy("run_id").agg(F.min(F.struct(VALIDATION, "epoch", "train")).alias("best"),
+                                      F.max(F.struct("epoch", VALIDATION, "train")).alias("last"))
+    change = F.col("last.train") - F.col("best.train")
+    return ends.select("run_id", F.col("best.epoch").alias("best_epoch"), F.col("last.epoch").alias("last_epoch"),
+                       F.col(f"best.{VALIDATION}").alias("best_validation_loss"), F.col(f"last.{VALIDATION}").alias("last_validation_loss"),
+                       change.alias("train_change"), ((F.col(f"last.{VALIDATION}") > F.col(f"best.{VALIDATION}")) & (change < 0)).alias("overfits"))

@@ -81,6 +81,11 @@ def run_status_overview(spark: SparkSession, root: str) -> DataFrame:
                  F.count("_logged").alias("n_with_history")))
 
 
+def overfitting_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which training runs overfit: validation loss above its best while training loss kept falling."""
+    return S.overfitting(_history(spark, root))
+
+
 # ---- reference SQL (DuckDB, tables as views) -----------------------------------------------------
 
 _MERGED = """
@@ -204,3 +209,16 @@ SELECT run_id, split, sum(copies) AS n_rows, count(*) AS n_epochs, max(epoch) AS
        count_if(copies > 1) AS repeated_epochs, count_if(conflict) AS conflicting_epochs
 FROM gaps GROUP BY run_id, split
 """
+
+OVERFITTING_SQL = f"""
+WITH both_losses AS (
+    SELECT t.run_id, t.epoch, t.loss AS train, v.loss AS valid
+    FROM ({_MERGED}) t JOIN ({_MERGED}) v ON t.run_id = v.run_id AND t.epoch = v.epoch
+    WHERE t.split = 'train' AND v.split = 'validation' AND NOT isnan(t.loss) AND NOT isnan(v.loss)),
+ends AS (
+    SELECT run_id, first(epoch ORDER BY valid, epoch) AS best_epoch, max(epoch) AS last_epoch, min(valid) AS best_validation_loss,
+           first(valid ORDER BY epoch DESC) AS last_validation_loss,
+           first(train ORDER BY epoch DESC) - first(train ORDER BY valid, epoch) AS train_change
+    FROM both_losses GROUP BY run_id)
+SELECT *, last_validation_loss > best_validation_loss AND train_change < 0 AS overfits FROM ends
+"""

@@ -6,7 +6,8 @@ under their table names; tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from labelwork.plans import evaluation, history, images, profiling, reviews
+from labelwork.plans import encoded, evaluation, history, images, profiling, reviews
+from labelwork.streaming import load_stream
 
 REFERENCE_SQL = {
     "clean_reviews": reviews.CLEAN_REVIEWS_SQL,
@@ -43,6 +44,9 @@ REFERENCE_SQL = {
     "select_model": history.SELECT_MODEL_SQL,
     "run_history_gaps": history.HISTORY_GAPS_SQL,
     "run_status_overview": history.RUN_STATUS_OVERVIEW_SQL,
+    "overfitting_report": history.OVERFITTING_SQL,
+    "encode_with_given_model": encoded.ENCODED_FEATURES_SQL,
+    "serving_load_stream": load_stream.SERVING_LOAD_SQL,
     "usage_summary": profiling.USAGE_SUMMARY_SQL,
     "low_gpu_utilization": profiling.LOW_GPU_UTILIZATION_SQL,
     "gpu_memory_increase": profiling.GPU_MEMORY_INCREASE_SQL,

@@ -1,12 +1,8 @@
 """Features from an encoder that the caller supplies."""
 
-import os
-
 import numpy as np
 
 from labelwork.operators.embedding import encode_tokens
-from labelwork.plans import encoded
-from tests.oracle import assert_same, duck
 
 
 def load_running_means():
@@ -24,9 +20,3 @@ def test_any_encoder_and_both_kinds_of_pooling(spark):
     assert got[1] == ([7, 1, 7], [7, 1, 7, 8, 1, 9]) and got[2] == (None, []) and got[4] == ([0, 0, 5], [0, 0, 5])
     assert got[3] == ([7, 1, 7], [7, 1, 7, 8, 1, 9, 8, 0, 0, 8, 0, 0])
     assert len(got) == len(rows) and all(got[i][0] == [i, 1, i] for i in range(10, 200))
-
-
-def test_matches_reference_sql(spark, data_dir):
-    for folder in ("sf0.01", "odd"):
-        root = os.path.join(data_dir, folder)
-        assert_same(encoded.encode_with_given_model(spark, root), duck(root), encoded.ENCODED_FEATURES_SQL)

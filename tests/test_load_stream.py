@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from labelwork.plans.requests import route_requests_to_models
 from labelwork.streaming import load_stream as L
-from tests.oracle import assert_same, duck
 
 
 def batch_result(spark, root):
@@ -31,8 +30,3 @@ def test_restarts_and_shuffled_deliveries(spark, data_dir, tmp_path):
     assert 0 < seen[0] < seen[1] < seen[2] == seen[3]
     got, want = L.read_load(spark, f"{tmp_path}/out"), batch_result(spark, root)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()
-
-
-def test_matches_reference_sql(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    assert_same(L.serving_load_stream(spark, root), duck(root), L.SERVING_LOAD_SQL)

@@ -43,6 +43,9 @@ QUERY_FUNCTIONS = {
     "select_model": "history.select_model",
     "run_status_overview": "history.run_status_overview",
     "run_history_gaps": "history.run_history_gaps",
+    "overfitting_report": "history.overfitting_report",
+    "encode_with_given_model": "encoded.encode_with_given_model",
+    "serving_load_stream": "streaming.load_stream.serving_load_stream",
     "usage_summary": "profiling.usage_summary",
     "low_gpu_utilization": "profiling.low_gpu_utilization",
     "gpu_memory_increase": "profiling.gpu_memory_increase",
@@ -56,8 +59,8 @@ QUERY_FUNCTIONS = {
 
 
 def _function(path: str):
-    module, name = path.split(".")
-    return getattr(importlib.import_module(f"labelwork.plans.{module}"), name)
+    module, name = path.rsplit(".", 1)
+    return getattr(importlib.import_module(f"labelwork.{module if '.' in module else f'plans.{module}'}"), name)
 
 
 def test_every_reference_has_a_query():

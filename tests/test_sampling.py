@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from labelwork.operators.ranking import dense_ids, sorted_ids
+from labelwork.functions.hashing import stable_hash
+from labelwork.operators.ranking import dense_ids, hash_bucket_counts, rank_in_buckets, sorted_ids, with_hash_bucket
 from labelwork.operators.sampling import (
     balance_classes, balanced_split, holdout_split, index_classes, plan_batches,
 )
@@ -46,6 +47,15 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert a != c
 
 
+def test_rows_beyond_the_quota_are_not_sorted(spark):
+    df = with_hash_bucket(_labelled(spark, {0: 50_000, 1: 40}).withColumn("_h", stable_hash(1, "x", "key")), "_h")
+    counts = hash_bucket_counts(df, ["label"])
+    limits = spark.createDataFrame([(0, 40), (1, 40)], "label int, n_keep long")
+    every = rank_in_buckets(df, counts, ["label"], "_h", ["key"]).where("rank < 40")
+    few = rank_in_buckets(df, counts, ["label"], "_h", ["key"], limits=limits)
+    assert few.count() < 200 and few.where("rank < 40").exceptAll(every).count() == 0 and every.count() == 80
+
+
 def test_small_and_empty_classes(spark):
     one = balanced_split(_labelled(spark, {0: 1, 1: 50}), "label", ["key"])
     assert _counts(one) == {("test", 0): 1, ("train", 1): 1}
