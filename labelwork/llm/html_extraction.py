@@ -1,6 +1,6 @@
 """The article text of web pages, by the template that pages of a host share.
 
-Elements and short texts of a page are its tokens, told apart by their place in
+Elements and texts of a page are its tokens, told apart by their place in
 the page. Tokens that occur equally often on every page of a host form a class;
 classes that stand once on nearly every page make up the host's template. Nested
 by their places, they show which element holds the articles. What its slots hold
@@ -27,16 +27,17 @@ from xxhash import xxh3_64_intdigest
 
 SUPPORT = 0.8  # share of a host's pages that a template token stands on
 TEXT_SUPPORT, TEXT_PAGES = 0.9, 10  # the same for fixed texts inside articles, and the fewest pages that prove one
-MAX_FIXED_TEXT = 60  # characters
 
 # Elements that never hold article text.
-CHROME = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "noscript", "iframe",
+CHROME = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "template", "noscript", "iframe",
           "svg", "canvas", "object", "head"}
-# Words in a class, id or role that mark an element of another purpose.
+# Words in a class, id or role that mark an element of another purpose, unless it holds most of the page's text.
 CHROME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                 "cookie", "cookies", "disclaimer", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                 "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                 "subscribe", "widget"}
+# Comments can be longer than the article: these words also count then, but for an element around the article itself.
+COMMENT_WORDS = {"comment", "comments"}
 ARTICLE = ("article", "main")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -55,7 +56,9 @@ _WORD = re.compile(r"[a-z]+")
 class Element:
     name: str
     place: str
-    chrome: bool
+    words: frozenset[str]
+    parent: int | None
+    chrome: bool = False
 
 
 @dataclass
@@ -66,11 +69,28 @@ class Page:
     blocks: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
 
 
-def _open(name: str, rest: str, around: Element | None) -> Element:
-    marks = " ".join(a or b or c for _, a, b, c in _MARK.findall(rest)).lower()
-    words = _WORD.findall(marks)
-    place = f"{around.place if around else ''}/{name}" + (f".{'-'.join(words)}" if words else "")
-    return Element(name, place, name in CHROME or not CHROME_WORDS.isdisjoint(words) or bool(around and around.chrome))
+def _open(page: Page, name: str, rest: str, parent: int | None) -> None:
+    words = _WORD.findall(" ".join(a or b or c for _, a, b, c in _MARK.findall(rest)).lower())
+    place = f"{page.elements[parent].place if parent is not None else ''}/{name}" + (f".{'-'.join(words)}" if words else "")
+    page.elements.append(Element(name, place, frozenset(words), parent))
+
+
+def _mark_chrome(page: Page) -> None:
+    """Tell which elements are page furniture: by name, or by a word or as a form if they hold less than half of the text."""
+    chars, around_article = [0] * len(page.elements), set()
+    for text, around in page.blocks:
+        for i in around:
+            chars[i] += len(text)
+    for i, element in enumerate(page.elements):
+        while element.name in (*ARTICLE, "h1") and i is not None and i not in around_article:
+            around_article.add(i)
+            i = page.elements[i].parent
+    whole = sum(len(text) for text, _ in page.blocks)
+    for i, element in enumerate(page.elements):
+        marked = element.name == "form" or not CHROME_WORDS.isdisjoint(element.words)
+        if marked and 2 * chars[i] > whole:
+            marked = i not in around_article and not COMMENT_WORDS.isdisjoint(element.words)
+        element.chrome = marked or element.name in CHROME or (element.parent is not None and page.elements[element.parent].chrome)
 
 
 def read_page(source: str | None) -> Page:
@@ -103,13 +123,18 @@ def read_page(source: str | None) -> Page:
             stack.pop()
         elif name != "p" and names and names[-1] == "p":
             stack.pop()  # a paragraph holds no other block
-        page.elements.append(_open(name, m["rest"], page.elements[stack[-1][1]] if stack else None))
+        _open(page, name, m["rest"], stack[-1][1] if stack else None)
         if not m["rest"].endswith("/"):
             stack.append((name, len(page.elements) - 1))
     end_block()
+    _mark_chrome(page)
     return page
 
 
+def _text_token(place: str, text: str) -> str:
+    return f"={xxh3_64_intdigest(f'{place}={text}'.encode('utf-8', 'replace')):016x}"
+
+
 def _tokens(page: Page) -> dict[str, list[int]]:
     """How often each token occurs on the page, and how much article-like text it holds."""
     tokens: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -118,8 +143,7 @@ def _tokens(page: Page) -> dict[str, list[int]]:
             tokens["<" + element.place][0] += 1
     for text, around in page.blocks:
         if around and not (inner := page.elements[around[-1]]).chrome:
-            if len(text) <= MAX_FIXED_TEXT:
-                tokens[f"={inner.place}={text}"][0] += 1
+            tokens[_text_token(inner.place, text)][0] += 1
             for i in around:
                 if page.elements[i].name not in SELF_CLOSING:
                     tokens["<" + page.elements[i].place][1] += len(text)
@@ -185,25 +209,28 @@ def nest_template(tokens: tuple[tuple[str, int, int], ...]) -> tuple[str | None,
         inner = [p for p in elements if elements[p][1]]
         whole = max((elements[p][1] for p in inner), default=0)
         place = max((p for p in inner if elements[p][1] >= 0.9 * whole), key=len, default=None)
-    return place, frozenset(t[1:] for t, _, _ in tokens if t[0] == "=" and place and t[1:].startswith(place))
+    return place, frozenset(t for t, _, _ in tokens if t[0] == "=")
 
 
 def article_blocks(page: Page, place: str | None, fixed: frozenset[str] = frozenset()) -> list[str]:
     """Texts of the blocks inside the article element, in page order.
 
     A page without that element is read by its own article or main element, or
-    else as a whole.
+    else as a whole. Texts that the template repeats are left out, unless they make up half of the article:
+    then the host's pages are copies of each other.
     """
     inside = {i for i, e in enumerate(page.elements) if e.place == place}
     for name in ARTICLE:
         inside = inside or {i for i, e in enumerate(page.elements) if e.name == name and not e.chrome}
-    blocks = []
+    blocks, repeated = [], []
     for text, around in page.blocks:
         inner = page.elements[around[-1]] if around else None
         if not (inner and inner.chrome) and (not inside or not inside.isdisjoint(around)):
-            if not inner or f"{inner.place}={text}" not in fixed:
-                blocks.append(text)
-    return blocks
+            blocks.append(text)
+            repeated.append(bool(inner) and _text_token(inner.place, text) in fixed)
+    if 2 * sum(len(t) for t, r in zip(blocks, repeated) if r) >= sum(map(len, blocks)):
+        return blocks
+    return [t for t, r in zip(blocks, repeated) if not r]
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

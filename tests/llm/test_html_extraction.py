@@ -23,6 +23,23 @@ def test_articles_of_two_kinds_of_sites(spark):
     assert out == {p: expected(p % 100) for p, *_ in rows}
 
 
+def test_words_in_a_class_do_not_condemn_the_article():
+    text, menu = "<h1>Title</h1><p>All of the article's own text</p>", "<nav>Home News</nav><div class=ad>Buy</div>"
+    for page in (f"<body class='single has-sidebar'>{menu}{text}</body>", f"<body>{menu}<div id=notice-of-meeting>{text}</div></body>",
+                 f"<body>{menu}<div class=topic-social>{text}</div></body>", f"<body><form action=/>{menu}{text}</form></body>",
+                 f"<body>{menu}{text}<section class=comments><p>{'Readers say more than the author. ' * 9}</p></section></body>"):
+        assert hx.article_blocks(hx.read_page(page), None) == ["Title", "All of the article's own text"], page
+
+
+def test_long_notices_go_and_copies_stay(spark):
+    notice = "Follow our channel for updates on every story that we publish, day and night, wherever you are."
+    own = lambda i: f"<p>Story {i} " + f"tells {i} things in its own words and at its own length. " * 4 + "</p>"
+    rows = [(i, "http://a.example/", f"<body><div class=text>{own(i)}<div>{notice}</div></div></body>") for i in range(12)]
+    rows += [(100 + i, "http://b.example/", f"<body><div class=text>{own(0)}</div></body>") for i in range(12)]
+    out = {r.page_id: r.blocks for r in hx.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(len(b) == 1 and b[0].startswith(f"Story {i % 100 if i < 100 else 0} ") for i, b in out.items()) and len(out) == 24
+
+
 def test_odd_pages(spark):
     copies = "<body><nav>m</nav><article><p>Same words on every page</p></article></body>"
     rows = [(1, None, None), (2, "", ""), (3, "http://[bad", "no tags at all"), (4, "http://a.b/", "<article>cut <b>of"),
