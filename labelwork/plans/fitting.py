@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from dataclasses import asdict, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelwork.functions.hashing import stable_hash
 from labelwork.functions.labels import SENTIMENT_CLASSES
+from labelwork.operators.cleaning import REVIEW_KEY
 from labelwork.operators.minibatch import (
     HISTORY_METRICS, TEXT_WIDTH, Classifier, Fit, Settings, fit_side_by_side, give_up_weaker_half, input_matrix,
-    is_best, load_classifier, measure, save_classifier, store_training_rows, word_places,
+    is_best, load_classifier, measure, probabilities, save_classifier, store_training_rows, word_places,
 )
+from labelwork.operators.requests import CONFIDENCE_THRESHOLD
 from labelwork.operators.scoring import apply_model
-from labelwork.plans.reviews import split_reviews
+from labelwork.plans.reviews import labelled_reviews, split_reviews
 from labelwork.session import new_run_folder
 from labelwork.sources.sinks import write_history, write_predictions
 from labelwork.tables import read_table
@@ -83,6 +88,48 @@ def train_review_model(spark: SparkSession, root: str, epochs: int = 20, seed: i
     return table
 
 
+def find_mislabelled_reviews(spark: SparkSession, root: str, folds: int = 5, epochs: int = 6, seed: int = 42,
+                             threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Judge each review's sentiment by a model that never saw its text, and write the suspects for relabelling.
+
+    Reviews are parted into folds by their text, so re-posted ones stay together. The models of all folds are trained in the
+    same passes, each on the other folds; the three sentiments count the same, however rare. A review is suspect when
+    its model is confident of another sentiment than its rating gives.
+    """
+    out = new_run_folder(spark, "mislabelled-reviews")
+    reviews = labelled_reviews(read_table(spark, root, "review_rows"))
+    fold = F.pmod(stable_hash(seed, "fold", "review_text"), F.lit(folds)).cast("int").alias("fold")
+    rows = store_training_rows(reviews.select(*REVIEW_KEY, "sentiment", F.col("label_id").alias("label"), fold,
+                                              word_places(F.col("review_text")).alias("inputs")))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    weights = tuple(sum(sizes.values()) / len(SENTIMENT_CLASSES) / sizes.get(i, 1) for i in range(len(SENTIMENT_CLASSES)))
+    settings = replace(KINDS["linear"], class_weights=weights, seed=seed)
+    fits = fit_side_by_side(rows, rows.limit(0), [settings] * folds, TEXT_WIDTH, SENTIMENT_CLASSES, epochs)
+    saved = [f.model.to_json() for f in fits]
+
+    def load():
+        models = [Classifier.from_json(text) for text in saved]
+
+        def judge(inputs, fold):
+            judged = pd.DataFrame({"predicted": 0, "probability": 0.0}, index=range(len(fold)))
+            for i, model in enumerate(models):
+                own = np.flatnonzero(fold.to_numpy() == i)
+                if len(own):
+                    p = probabilities(model.logits(input_matrix([inputs.iat[k] for k in own], model.width)))
+                    judged.loc[own, "predicted"] = np.array(model.classes)[p.argmax(axis=1)]
+                    judged.loc[own, "probability"] = p.max(axis=1)
+            return judged
+        return judge
+
+    judged = apply_model(rows, load, ["inputs", "fold"], "struct<predicted: int, probability: double>", "judged")
+    suspect = (F.col("judged.predicted") != F.col("sentiment")) & (F.col("judged.probability") >= threshold)
+    judged.select(*REVIEW_KEY, "fold", "sentiment", "judged.*", suspect.alias("suspect")).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    (reviews.select(*REVIEW_KEY, "review_text", "rating").join(judged.where("suspect").drop("sentiment", "suspect"), list(REVIEW_KEY))
+     .write.parquet(f"{out}/suspects"))
+    return judged
+
+
 def _describe(settings: Settings, epochs: int) -> dict[str, str]:
     return {name: str(value) for name, value in {**asdict(settings), "epochs": epochs}.items()}
 

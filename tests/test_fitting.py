@@ -35,6 +35,24 @@ def test_search_keeps_its_rules(spark, data_dir):
     assert stage["final"][0].hyperparameters == chosen.hyperparameters and stage["final"][0].test_accuracy > 0.6
 
 
+def test_mislabelled_reviews_are_judged_by_models_that_never_saw_them(spark, data_dir, tmp_path):
+    # Made up for the test: clean reviews whose text tells the sentiment, re-posted ones, and a few with a wrong rating.
+    words = {1: "awful itchy torn", 3: "okay average plain", 5: "lovely soft perfect"}
+    rows = [("a.csv", i, 7, "Tops", f"{words[r]} item{i % 40} seen{i % 7}", r) for i in range(900) for r in [(1, 3, 5, 5)[i % 4]]]
+    wrong = [("b.csv", i, 7, "Tops", f"{words[5]} other{i}", 1) for i in range(5)]
+    spark.createDataFrame(rows + wrong + wrong, "source_file string, row_index long, product_id long, department string, "
+                          "review_text string, rating int").write.parquet(f"{tmp_path}/review_rows.parquet")
+    got = {(r.source_file, r.row_index): r for r in fitting.find_mislabelled_reviews(spark, str(tmp_path), epochs=12).collect()}
+    assert len(got) == 905 and {k for k, r in got.items() if r.suspect} == {("b.csv", i) for i in range(5)}
+    folds = {}
+    for r in rows:
+        folds.setdefault(r[4], set()).add(got[r[0], r[1]].fold)
+    assert all(len(f) == 1 for f in folds.values()) and {f for fs in folds.values() for f in fs} == set(range(5))
+    real = fitting.find_mislabelled_reviews(spark, os.path.join(data_dir, "sf0.01")).groupBy("sentiment").agg(
+        F.avg((F.col("predicted") == F.col("sentiment")).cast("int")).alias("right")).collect()
+    assert sum(r.right for r in real) / 3 > 0.7
+
+
 def test_item_counter_learns(spark, data_dir):
     rows = photos.evaluate_item_counter(spark, os.path.join(data_dir, "sf0.1")).collect()
     assert sum(r.n_correct for r in rows) > 0.45 * sum(r.n_rows for r in rows)
