@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelwork.operators.requests import request_fields
+
 
 def _shape(lines: DataFrame) -> DataFrame:
     body = F.col("value")
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         body.alias("body"),
-        F.get_json_object(body, "$.features[0]").alias("text"),
+        request_fields(body)["text"].alias("text"),
     )
 
 
@@ -20,8 +22,9 @@ def read_requests(spark: SparkSession, path: str, streaming: bool = False,
     """One row per request line: source_file, body and text.
 
     ``text`` is the first element of the body's ``features`` list (other
-    elements are ignored), null for lines without one. Lines are read as text
-    so a malformed line stays visible as its body instead of vanishing.
+    elements are ignored), null for lines without one and for those that are not
+    JSON as a whole. Lines are read as text so a malformed line stays visible as its
+    body instead of vanishing.
     """
     if streaming:
         reader = spark.readStream

@@ -48,6 +48,13 @@ def test_read_tokenized_csv(spark):
     assert all(r["sentiment"] == 1 and r["split"] == "train" for r in rows.values())
 
 
+def test_read_requests_takes_no_text_from_invalid_json(spark, tmp_path):
+    # Bodies made up for the test: single quotes, text after the value, cut off, and a valid one.
+    lines = ["{'features': ['x']}", '{"features": ["x"]} tail', '{"features": ["x"', '{"features": ["x", "y"]}']
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{tmp_path}/in")
+    assert {r.body: r.text for r in read_requests(spark, f"{tmp_path}/in").collect()} == dict(zip(lines, [None, None, None, "x"]))
+
+
 def test_read_requests_batch_and_stream(spark):
     # Made-up requests: two texts, an empty list, a line that is not JSON.
     root = _folder()
