@@ -24,6 +24,8 @@ from labelwork.session import new_run_folder
 
 WINDOW = 13
 AUTOMATON_CHARS = 1_000_000  # characters of passages compiled at a time (about 70 MB)
+STRETCH_WORDS, STRETCH_SHARDS = 1_000, 256  # passages cut from one copy of a text start in so many words, for so many shards
+BATCH_CHARS = 4_000_000  # of passages that a task hands on at a time
 CLEANED = "struct<n_words: long, n_removed: long, kept_text: string>"
 
 
@@ -79,21 +81,38 @@ def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _passage_texts(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``(shard, source, passage)``: the words of each passage as its source has them."""
-    wanted = passages.select("shard", "source", "start", "n_words").distinct()
+    """``(shard, source, passage)``: the words of each passage as its source has them.
+
+    A source's text is sent once for all passages that start in the same stretch of it, not once for each.
+    """
+    stretch = [F.expr(f"start div {STRETCH_WORDS}").alias("stretch"), F.expr(f"shard div {STRETCH_SHARDS}").alias("shards")]
+    cuts = (passages.select("shard", "source", "start", "n_words").distinct()
+            .groupBy("source", *stretch).agg(F.collect_list(F.struct("shard", "start", "n_words")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last, words, out = None, [], []
-            for text, start, n in zip(*(batch.column(c).to_pylist() for c in ("text", "start", "n_words"))):
-                if text is not last:
-                    last, words = text, text.encode("utf-8", "replace").split()
-                out.append(b" ".join(words[start:start + n]).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("source"), pa.array(out, pa.string())],
-                                             names=["shard", "source", "passage"])
-
-    sources = docs.where(may_be_in(F.col("doc_id"), wanted.select("source")))
-    return (sources.join(wanted, sources["doc_id"] == wanted["source"]).select("shard", "source", "start", "n_words", "text")
+            shards, sources, out, size = [], [], [], 0
+            for i in range(batch.num_rows):
+                source, text, cuts = (batch.column(c)[i].as_py() for c in ("source", "text", "cuts"))
+                words = text.encode("utf-8", "replace").split()
+                for own in cuts:
+                    if own["start"] + own["n_words"] > len(words):
+                        continue  # cut from another text with the same id
+                    shards.append(own["shard"])
+                    sources.append(source)
+                    out.append(b" ".join(words[own["start"]:own["start"] + own["n_words"]]).decode())
+                    size += len(out[-1])
+                    if size > BATCH_CHARS:
+                        yield passage_batch(shards, sources, out)
+                        shards, sources, out, size = [], [], [], 0
+            yield passage_batch(shards, sources, out)
+
+    def passage_batch(shards: list[int], sources: list[int], out: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(sources, pa.int64()), pa.array(out, pa.string())],
+                                          names=["shard", "source", "passage"])
+
+    sources = docs.where("text is not null").where(may_be_in(F.col("doc_id"), cuts.select("source")))
+    return (sources.join(cuts, sources["doc_id"] == cuts["source"]).select("source", "text", "cuts")
             .mapInArrow(cut, "shard int, source long, passage string"))
 
 
