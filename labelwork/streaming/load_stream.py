@@ -63,7 +63,7 @@ def serving_load_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFr
     """Count all of ``score_requests`` as a stream, stop, restart, and return the load by model and hour."""
     out = new_run_folder(spark, "serving-load")
     for _ in range(runs):
-        start_load_stream(spark, table_path(root, "score_requests"), f"{out}/minutes", f"{out}/checkpoint", 1).awaitTermination()
+        start_load_stream(spark, table_path(root, "score_requests"), f"{out}/minutes", f"{out}/checkpoint").awaitTermination()
     return read_load(spark, f"{out}/minutes")
 
 
