@@ -17,6 +17,16 @@ ROWS_AT_ONCE = 64
 Encoder = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def mean_vectors(ids: pd.Series, table: np.ndarray) -> list[np.ndarray]:
+    """For each list of token ids the mean of their rows in ``table``, ids modulo its length; zeros for an empty list.
+
+    Only one list's rows are held at once, so memory depends neither on the number of lists nor on the table's length.
+    """
+    none = np.zeros(table.shape[1])
+    return [table[np.asarray(own) % len(table)].mean(axis=0, dtype=np.float64) if own is not None and len(own) else none
+            for own in ids]
+
+
 def encode_tokens(tokens: DataFrame, load: Callable[[], Encoder], key: str) -> DataFrame:
     """``(key, first_token, flattened)`` for every row of ``tokens``, which has ``input_ids`` and ``attention_mask``.
 
