@@ -1,7 +1,7 @@
 """Keeping one of all lines that are equal or nearly so.
 
 MinHash signatures over character shingles are cut into bands; lines that agree
-in a band are candidates, and their shingle sets are then compared exactly.
+in a band are candidates, and all their shingles are then compared, by 54-bit hashes.
 Where many lines agree, each is first compared with two of them; then all pairs
 that this left unconnected are compared too. Lines too short for a shingle are linked
 when they are equal. Linked lines form components across the whole corpus, of
@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 MIN_CHARS = 1  # only blank lines are left alone
 BANDS, ROWS = 20, 6  # finds 99.8 % of pairs at a similarity of 0.8, and next to none below 0.3
 CHUNK_CHARS = 50_000
+PLACE_BIT = np.uint64(54)  # the bits below tell a line's shingles apart
+MOST_PAIRS = 1 << 10  # places that fit above
 BLOCK_LINES = 2_000  # of one band value, that a task compares with as many others
 
 
@@ -43,33 +45,43 @@ def _line_id(line: str) -> int:
     return xxh3_64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
 
 
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all lines, one line after the other, and how many each line has."""
+    points = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    length = np.fromiter(map(len, lines), np.int64, len(lines))
+    value = np.zeros(len(points) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        value = value * np.uint64(0x9E3779B97F4A7C15) + points[i:len(value) + i]
+    inside = np.ones(len(value), bool)
+    for i in range(1, SHINGLE):  # shingles that would run into the next line
+        inside[np.cumsum(length)[:-1] - i] = False
+    return mix(value[inside]), length - SHINGLE + 1
+
+
+def _chunks(sizes: list[int], most: int) -> Iterator[slice]:
+    """Ranges of neighbours whose sizes, or numbers, add up to about ``CHUNK_CHARS``, or ``most``, at most."""
+    at = 0
+    while at < len(sizes):
+        size, end = 0, at
+        while end < len(sizes) and end - at < most and (end == at or size < CHUNK_CHARS):
+            size, end = size + sizes[end], end + 1
+        yield slice(at, end)
+        at = end
+
+
 def band_hashes(lines: list[str]) -> np.ndarray:
     """A row of ``BANDS`` hashes for each line; lines need ``SHINGLE`` characters at least."""
     rng = np.random.default_rng(1)
     factors = rng.integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
     out = np.zeros((len(lines), BANDS), np.uint64)
-    at = 0
-    while at < len(lines):
-        size, end = 0, at
-        while end < len(lines) and (end == at or size < CHUNK_CHARS):
-            size, end = size + len(lines[end]), end + 1
-        points = np.frombuffer("".join(lines[at:end]).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-        length = np.fromiter(map(len, lines[at:end]), np.int64, end - at)
-        value = np.zeros(len(points) - SHINGLE + 1, np.uint64)
-        for i in range(SHINGLE):
-            value = value * np.uint64(0x9E3779B97F4A7C15) + points[i:len(value) + i]
-        inside = np.ones(len(value), bool)
-        for i in range(1, SHINGLE):  # shingles that would run into the next line
-            inside[np.cumsum(length)[:-1] - i] = False
-        value = (mix(value[inside]) >> np.uint64(32)).astype(np.uint32)
-        n = length - SHINGLE + 1
-        start = np.cumsum(n) - n
+    for chunk in _chunks([len(line) for line in lines], len(lines)):
+        value, n = _shingle_hashes(lines[chunk])
+        value, start = (value >> np.uint64(32)).astype(np.uint32), np.cumsum(n) - n
         for band in range(BANDS):
-            own = np.zeros(end - at, np.uint64)
+            own = np.zeros(len(n), np.uint64)
             for factor in factors[band * ROWS:(band + 1) * ROWS]:
                 own = own * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(value * factor, start)
-            out[at:end, band] = mix(own + np.uint64(band))
-        at = end
+            out[chunk, band] = mix(own + np.uint64(band))
     return out
 
 
@@ -116,8 +128,25 @@ def candidate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                     pair, "band long, a long, b long").distinct()
 
 
-def _shingles(line: str) -> set[str]:
-    return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+def _distinct_shingles(lines: list[str]) -> np.ndarray:
+    """Sorted numbers, one for each different shingle of each line, with the line's place in the bits from ``PLACE_BIT`` on."""
+    value, n = _shingle_hashes(lines)
+    keys = np.repeat(np.arange(len(lines), dtype=np.uint64) << PLACE_BIT, n) | (value >> np.uint64(64) - PLACE_BIT)
+    keys.sort()
+    return keys[np.r_[True, keys[1:] != keys[:-1]]]
+
+
+def are_similar(x: list[str], y: list[str], similarity: float = SIMILARITY) -> np.ndarray:
+    """Whether the shingle sets of each line in ``x`` and its partner in ``y`` are as similar as asked."""
+    out = np.zeros(len(x), bool)
+    for chunk in _chunks([len(a) + len(b) for a, b in zip(x, y)], MOST_PAIRS):
+        a, b = _distinct_shingles(x[chunk]), _distinct_shingles(y[chunk])
+        both = np.concatenate([a, b])
+        both.sort()
+        size, common = (np.bincount((keys >> PLACE_BIT).astype(np.int64), minlength=chunk.stop - chunk.start)
+                        for keys in (both, both[1:][both[1:] == both[:-1]]))
+        out[chunk] = common >= similarity * (size - common)
+    return out
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -146,11 +175,7 @@ def similar_lines(lines: DataFrame, pairs: DataFrame, similarity: float = SIMILA
     """Those of the pairs whose ``lines`` are as similar as asked, compared in full."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = _shingles(x), _shingles(y)
-                common = len(x & y)
-                keep.append(common >= similarity * (len(x) + len(y) - common))
+            keep = are_similar(batch.column("x").to_pylist(), batch.column("y").to_pylist(), similarity)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return (pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b").select("a", "b", "x", "y")
