@@ -9,6 +9,7 @@ import pytest
 
 from labelwork.functions.png import read_small_png
 from labelwork.plans.images import decode_objects
+from labelwork.plans.models import N_PIXEL_FEATURES, image_feature_table
 from labelwork.sources.images import decode_images
 
 LAYOUTS = {0: 1, 2: 3, 6: 4}
@@ -50,3 +51,15 @@ def test_only_other_images_are_written_to_files(spark, tmp_path):
         got = {r.object_key: (r.width, r.height, r.reason) for r in decode_objects(spark, objects, str(tmp_path / name)).collect()}
         assert got == {k: {"large": (80, 70, None), "none": (None, None, "empty")}.get(k, (8, 8, None)) for k, _ in own}
         assert len(list(Path(tmp_path / name / "files").rglob("*.img"))) == files
+
+
+def test_features_of_small_images_need_no_files(spark, tmp_path):
+    images = {"plain": made_png(8, 8, 2, [0]), "filtered": made_png(9, 7, 2, [4, 1]), "large": made_png(80, 70, 0, [0]), "text": b"text"}
+    rows = [("b", key, content) for key, content in images.items()]
+    spark.createDataFrame(rows, "bucket string, object_key string, content binary").write.parquet(str(tmp_path / "image_objects.parquet"))
+    got = {r.object_key: r.features for r in image_feature_table(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert sorted(got) == ["filtered", "large", "plain"] and all(len(f) == N_PIXEL_FEATURES for f in got.values())
+    height, width, _, data = read_small_png(images["plain"])
+    bgr = np.frombuffer(data, np.uint8).reshape(height, width, 3)
+    assert np.allclose(got["plain"], np.transpose(bgr[:, :, ::-1], (2, 0, 1)).ravel() / 255, atol=1e-6)
+    assert len(list((tmp_path / "out" / "images" / "files").rglob("*.img"))) == 2  # the large one and the text
