@@ -63,3 +63,12 @@ def test_features_of_small_images_need_no_files(spark, tmp_path):
     bgr = np.frombuffer(data, np.uint8).reshape(height, width, 3)
     assert np.allclose(got["plain"], np.transpose(bgr[:, :, ::-1], (2, 0, 1)).ravel() / 255, atol=1e-6)
     assert len(list((tmp_path / "out" / "images" / "files").rglob("*.img"))) == 2  # the large one and the text
+
+
+def test_small_images_are_stored_as_features_only(spark, tmp_path):
+    broken = made_png(8, 8, 2, [0])[:-4]  # damaged on purpose
+    rows = [("b", "plain", made_png(8, 8, 2, [0])), ("b", "broken", broken), ("b", "none", None), ("b", "text", b"text")]
+    spark.createDataFrame(rows, "bucket string, object_key string, content binary").write.parquet(str(tmp_path / "image_objects.parquet"))
+    assert {r.object_key for r in image_feature_table(spark, str(tmp_path), str(tmp_path / "out")).collect()} == {"plain", "broken"}
+    tried = {r.object_key: (r.features is None, r.content) for r in spark.read.parquet(str(tmp_path / "out" / "small")).collect()}
+    assert tried == {"plain": (False, None), "broken": (True, broken)}
